@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +53,10 @@ def with_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
     return joined.drop("date_day")
 
 
-def learning_traces(staged: DataFrame, languages: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The 42-column wide table every mart reads.
+def learning_traces(
+    staged: DataFrame, languages: DataFrame, calendar: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The 42-column wide table every mart reads, plus any ``keep`` columns of ``staged``.
 
     The dimension table is checked for size once and reused for both roles.
     """
@@ -62,7 +66,7 @@ def learning_traces(staged: DataFrame, languages: DataFrame, calendar: DataFrame
         .transform(lambda d: with_language(d, dim, "learning", broadcast=False))
         .transform(lambda d: with_calendar(d, calendar))
     )
-    return traces.select(*TRACE_COLUMNS)
+    return traces.select(*TRACE_COLUMNS, *keep)
 
 
 def learning_traces_sql(native: str | None = "en", start: str = "2013-01-01", end: str = "2013-12-31") -> str:

@@ -119,6 +119,25 @@ def read_practice_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "practice_log")
 
 
+ROW_KEY = "_row_key"
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Add ``_row_key``, a hash of each row's file and position in it.
+
+    Taken from Parquet scan metadata, so it tells repeated rows apart and is
+    the same on every read of the same files, whatever the partitioning.
+    Call it on a DataFrame straight from ``spark.read.parquet``.
+    """
+    return df.withColumn(ROW_KEY, F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
+def read_practice_log_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed practice log with a stable per-row key (``_row_key``) at the end."""
+    raw = with_row_key(spark.read.parquet(table_file(data_dir, "practice_log")))
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PRACTICE_LOG_SCHEMA.fields], ROW_KEY)
+
+
 def read_log_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Load practice logs stored as CSV files (optionally gzipped) into the typed log.
 
