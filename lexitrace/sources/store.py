@@ -175,3 +175,68 @@ def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None
     return json.dumps(
         {"files": row.files, "digest": row.digest, "params": params or {}}, sort_keys=True
     )
+
+
+# Append-only tables written one micro-batch at a time.  Each batch id is
+# committed at most once, so a batch that is re-run after a failure or a
+# restart is skipped if its output was already committed, and an attempt that
+# died before committing leaves only an invisible folder behind.
+
+
+def batch_commits(spark: SparkSession, name: str, root: str | None = None) -> list[Commit]:
+    """The committed batches of an append-only table, one per batch id."""
+    path = f"{table_path(spark, name, root)}/_commits"
+    try:
+        rows = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path).collect()
+    except AnalysisException:
+        return []
+    first: dict[int, Commit] = {}
+    for r in sorted(rows, key=lambda r: (r.seq, r.committed_at or "")):
+        if r.seq not in first:
+            first[r.seq] = Commit(
+                r.table_name, r.seq, r.run_id, r.data_dir, r.row_count, r.fingerprint,
+                json.loads(r.upstream or "{}"), r.committed_at,
+            )
+    return [first[k] for k in sorted(first)]
+
+
+def batch_committed(spark: SparkSession, name: str, batch_id: int, root: str | None = None) -> bool:
+    path = f"{table_path(spark, name, root)}/_commits"
+    try:
+        found = (
+            spark.read.schema(COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .json(path)
+            .where(F.col("seq") == batch_id)
+            .limit(1)
+            .count()
+        )
+    except AnalysisException:
+        return False
+    return found > 0
+
+
+def append_batch(df: DataFrame, name: str, batch_id: int, root: str | None = None) -> Commit | None:
+    """Append one batch's rows to ``name`` exactly once; None if the batch was already committed."""
+    spark = df.sparkSession
+    if batch_committed(spark, name, batch_id, root):
+        return None
+    base = table_path(spark, name, root)
+    run = new_run_id()
+    data_dir = f"{base}/batch-{batch_id:09d}-{run}"
+    df.write.mode("errorifexists").parquet(data_dir)
+    row_count = spark.read.parquet(data_dir).count()
+    commit = Commit(name, batch_id, run, data_dir, row_count, None, {}, dt.datetime.now(dt.timezone.utc).isoformat())
+    record = spark.createDataFrame(
+        [(name, batch_id, run, data_dir, row_count, None, "{}", commit.committed_at)], COMMIT_SCHEMA
+    )
+    record.coalesce(1).write.mode("errorifexists").json(f"{base}/_commits/{batch_id:09d}-{run}")
+    return commit
+
+
+def read_batches(spark: SparkSession, name: str, schema: T.StructType, root: str | None = None) -> DataFrame:
+    """All committed batches of an append-only table (empty with ``schema`` if none)."""
+    dirs = [c.data_dir for c in batch_commits(spark, name, root)]
+    if not dirs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*dirs)
