@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 SERIES = "_series"
 BUCKET = "_bucket"
+NULL_BUCKET = -(2**63)
 
 
 def _series_key(keys: Sequence[str]) -> Column:
@@ -58,7 +59,11 @@ def neighbour_values(
     forward = direction == "next"
     offset_fn = F.lead if forward else F.lag
 
-    base = df.withColumn(SERIES, _series_key(keys)).withColumn(BUCKET, bucket)
+    # A NULL bucket (NULL time) sorts first like its rows; the smallest long
+    # keeps that order and, unlike NULL, matches itself in the join below.
+    base = df.withColumn(SERIES, _series_key(keys)).withColumn(
+        BUCKET, F.coalesce(bucket.cast("long"), F.lit(NULL_BUCKET))
+    )
     sort = [F.col(c).asc_nulls_first() for c in order]
     w_rows = Window.partitionBy(SERIES, BUCKET).orderBy(*sort)
     exists = f"{prefix}_exists"
