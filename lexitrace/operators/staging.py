@@ -184,3 +184,14 @@ def staged_log_sql(native: str | None = "en") -> str:
     if native is None:
         return STAGED_LOG_SQL
     return f"SELECT * FROM ({STAGED_LOG_SQL}) AS s WHERE native_language = '{native}'"
+
+
+STAGE_PRACTICE_LOG_SQL = staged_log_sql("en")
+
+STAGE_MODIFIERS_SQL = """
+SELECT modifier_code, modifier_category, modifier_detail AS modifier_description FROM lexeme_modifiers"""
+
+STAGE_PARTS_OF_SPEECH_SQL = """
+SELECT pos_code AS part_of_speech_code, pos_category AS part_of_speech_category,
+    pos_detail AS part_of_speech_description
+FROM parts_of_speech"""

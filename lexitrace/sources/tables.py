@@ -178,3 +178,10 @@ def languages(spark: SparkSession, path: str | None = None) -> DataFrame:
 def language_distances(spark: SparkSession, path: str | None = None) -> DataFrame:
     """Lexical and phonological distance per language pair, stored in one direction."""
     return _seed_or_file(spark, path, LANGUAGE_DISTANCES_SCHEMA, DEFAULT_LANGUAGE_DISTANCES)
+
+
+# The loaded seeds in DuckDB SQL: the rows as given, typed.
+LOAD_LANGUAGES_SQL = "SELECT language_code, language_name, is_germanic, is_romance FROM languages"
+LOAD_LANGUAGE_DISTANCES_SQL = """
+SELECT language_pair_code, source_language, target_language, lexical_distance, phonological_distance
+FROM language_distances"""
