@@ -99,7 +99,7 @@ def test_merge_keeps_newest_upload_and_is_idempotent(spark, small_dir):
     # Keys brought by the uploads hold exactly one row; other target rows stay as they were.
     uploaded_keys = newest.select(*key).distinct()
     assert merged.join(uploaded_keys, key).groupBy(*key).count().where("count > 1").count() == 0
-    untouched = target.join(uploaded_keys, key, "left_anti")
+    untouched = target.join(uploaded_keys, key, "left_anti").select(*merged.columns)
     assert untouched.exceptAll(merged).count() == 0
     last = newest.groupBy(*key).agg(F.max(F.struct("file_name", "line_no", "p_recall")).alias("m")).select(
         *key, F.col("m.p_recall").alias("p_recall")
