@@ -12,13 +12,14 @@ map that min-max cancels), and a mean commutes with an affine map, so::
 
 One grouped scan yields each group's mean, minimum and maximum; the global
 extremes come from the grouped rows, never from a second pass over the fact rows.
+The grouping must have a bounded number of groups (languages, weekdays, hours).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -100,14 +101,15 @@ def scaled_mean(
     for c in measures:
         aggs += [F.avg(c).alias(f"_avg_{c}"), F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
     grouped = df.groupBy(*keys).agg(*aggs, *extra_aggs)
-    # Global extremes come from the grouped rows (partial results of the same
-    # shuffle), as one broadcast statistics row; fact rows are scanned once.
-    extremes = grouped.agg(
-        *[F.min(f"_min_{c}").alias(f"_lo_{c}") for c in measures],
-        *[F.max(f"_max_{c}").alias(f"_hi_{c}") for c in measures],
-    )
-    out = grouped.crossJoin(F.broadcast(extremes))
+    # The global extremes come from the grouped rows, one per group, through
+    # a window over all of them.  This keeps a single scan of the fact rows
+    # (a separate global aggregate would scan them again); only the grouped
+    # rows, a few thousand at most for the marts, meet in one partition.
+    everything = Window.partitionBy()
+    out = grouped
     for c, name in measures.items():
-        out = out.withColumn(name, _minmax(F.col(f"_avg_{c}"), F.col(f"_lo_{c}"), F.col(f"_hi_{c}")))
+        lo = F.min(f"_min_{c}").over(everything)
+        hi = F.max(f"_max_{c}").over(everything)
+        out = out.withColumn(name, _minmax(F.col(f"_avg_{c}"), lo, hi))
     extra_cols = [c for c in grouped.columns if c not in keys and not c.startswith(("_avg_", "_min_", "_max_"))]
     return out.select(*keys, *measures.values(), *extra_cols)

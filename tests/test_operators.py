@@ -131,10 +131,15 @@ def test_trace_plan_broadcasts_dimensions_and_has_no_python(spark, small_dir):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_mart_plan_never_gathers_fact_rows_in_one_partition(spark, small_dir):
-    """A single-partition exchange may only carry partial aggregates (a row per task)."""
-    for mart in marts.MARTS.values():
-        lines = _plan(mart(traces(spark, small_dir))).splitlines()
+def test_mart_plan_scans_once_and_never_gathers_fact_rows(spark, small_dir):
+    """A single-partition exchange carries only grouped rows; marts that do not
+    read the forgetting rate scan the log once (the unused window is pruned)."""
+    for name, mart in marts.MARTS.items():
+        plan = _plan(mart(traces(spark, small_dir)))
+        if "forgetting" not in name and name not in ("daily_analysis", "hourly_analysis"):
+            assert plan.count("practice_log.parquet") == 1, plan
+        lines = plan.splitlines()
         for i, line in enumerate(lines):
             if "SinglePartition" in line:
-                assert "partial_" in lines[i + 1], "\n".join(lines[i : i + 3])
+                below = lines[i + 1]
+                assert "HashAggregate" in below and "partial_" not in below, "\n".join(lines[i : i + 3])
