@@ -126,6 +126,7 @@ def _plan(df) -> str:
 
 
 def test_trace_plan_broadcasts_dimensions_and_has_no_python(spark, small_dir):
+    spark.catalog.clearCache()
     plan = _plan(traces(spark, small_dir))
     assert plan.count("BroadcastHashJoin") >= 3
     assert "Python" not in plan and "ArrowEval" not in plan
@@ -134,6 +135,7 @@ def test_trace_plan_broadcasts_dimensions_and_has_no_python(spark, small_dir):
 def test_mart_plan_scans_once_and_never_gathers_fact_rows(spark, small_dir):
     """A single-partition exchange carries only grouped rows; marts that do not
     read the forgetting rate scan the log once (the unused window is pruned)."""
+    spark.catalog.clearCache()
     for name, mart in marts.MARTS.items():
         plan = _plan(mart(traces(spark, small_dir)))
         if "forgetting" not in name and name not in ("daily_analysis", "hourly_analysis"):
