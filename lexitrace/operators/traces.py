@@ -31,11 +31,14 @@ def language_attributes(languages: DataFrame, role: str) -> DataFrame:
     )
 
 
-def with_language(df: DataFrame, languages: DataFrame, role: str = "native", broadcast: bool = True) -> DataFrame:
+def with_language(df: DataFrame, languages: DataFrame, role: str = "native", broadcast: bool = False) -> DataFrame:
     """Inner-join the language attributes of ``<role>_language``.
 
     Codes compare exactly; unmatched and NULL codes drop out.  The dimension
-    is prefixed first, so the same table can be joined in both roles.
+    is prefixed first, so the same table can be joined in both roles.  By
+    default Spark picks the join from the dimension's size (a broadcast for
+    a small table, a shuffle join past ``spark.sql.autoBroadcastJoinThreshold``);
+    ``broadcast=True`` counts its rows first and broadcasts if they are few.
     """
     dim = language_attributes(languages, role)
     if broadcast:
@@ -58,12 +61,13 @@ def learning_traces(
 ) -> DataFrame:
     """The 42-column wide table every mart reads, plus any ``keep`` columns of ``staged``.
 
-    The dimension table is checked for size once and reused for both roles.
+    The language dimension is joined in both roles; Spark broadcasts it when
+    its size estimate is below the broadcast threshold, which a language
+    table always is, and shuffles otherwise, without an extra counting job.
     """
-    dim = small_side(languages)
     traces = (
-        staged.transform(lambda d: with_language(d, dim, "native", broadcast=False))
-        .transform(lambda d: with_language(d, dim, "learning", broadcast=False))
+        staged.transform(lambda d: with_language(d, languages, "native"))
+        .transform(lambda d: with_language(d, languages, "learning"))
         .transform(lambda d: with_calendar(d, calendar))
     )
     return traces.select(*TRACE_COLUMNS, *keep)
