@@ -24,7 +24,7 @@ import json
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,6 +93,13 @@ def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataF
     return spark.read.parquet(commit.data_dir)
 
 
+def _write_counted(df: DataFrame, data_dir: str) -> int:
+    """Write ``df`` as Parquet to a new folder; the row count is observed by the write itself."""
+    observed = Observation("written")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(data_dir)
+    return int(observed.get["rows"])
+
+
 def write_table(
     df: DataFrame,
     name: str,
@@ -113,8 +120,7 @@ def write_table(
     seq = (previous.seq + 1) if previous else 1
     run = run_id or new_run_id()
     data_dir = f"{base}/data-{seq:06d}-{run}"
-    df.write.mode("errorifexists").parquet(data_dir)
-    row_count = spark.read.parquet(data_dir).count()
+    row_count = _write_counted(df, data_dir)
     commit = Commit(
         table_name=name,
         seq=seq,
@@ -224,8 +230,7 @@ def append_batch(df: DataFrame, name: str, batch_id: int, root: str | None = Non
     base = table_path(spark, name, root)
     run = new_run_id()
     data_dir = f"{base}/batch-{batch_id:09d}-{run}"
-    df.write.mode("errorifexists").parquet(data_dir)
-    row_count = spark.read.parquet(data_dir).count()
+    row_count = _write_counted(df, data_dir)
     commit = Commit(name, batch_id, run, data_dir, row_count, None, {}, dt.datetime.now(dt.timezone.utc).isoformat())
     record = spark.createDataFrame(
         [(name, batch_id, run, data_dir, row_count, None, "{}", commit.committed_at)], COMMIT_SCHEMA
