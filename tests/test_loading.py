@@ -49,3 +49,23 @@ def test_loader_binds_by_header_and_quarantines(spark):
     assert (b.user_id, b.timestamp, b.delta, b.p_recall, b.learning_language) == ("u:2", 200, 20, 1.0, "fr")
     total = lines.where("line_no <> 1").count()
     assert loaded.count() + quarantine.count() == total
+
+
+def test_csv_log_reader_binds_columns_by_header(spark, scratch):
+    import gzip
+    import os
+    import tempfile
+
+    from lexitrace.sources.tables import PRACTICE_LOG_COLUMNS, read_log_csv
+
+    folder = tempfile.mkdtemp(prefix="csvlog-", dir=scratch)
+    # Made-up practice rows, written with the columns in another order and gzipped.
+    with gzip.open(os.path.join(folder, "part-1.csv.gz"), "wt", encoding="utf-8") as f:
+        f.write(REORDERED + "\n")
+        f.write('u:9,x9,"a,b/a<n>",de,en,300,30,0.5,4,3,2,1\n')
+        f.write("u:8,x8,,fr,en,301,,1.0,1,1,1,1\n")
+    log = read_log_csv(spark, folder)
+    assert log.columns == PRACTICE_LOG_COLUMNS
+    rows = {r.user_id: r for r in log.collect()}
+    assert rows["u:9"].lexeme_string == "a,b/a<n>" and rows["u:9"].timestamp == 300 and rows["u:9"].p_recall == 0.5
+    assert rows["u:8"].delta is None and rows["u:8"].lexeme_string is None
