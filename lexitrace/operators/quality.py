@@ -10,9 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def not_null(df: DataFrame, col: str) -> DataFrame:
@@ -38,18 +37,15 @@ class Check:
     values: tuple = ()
 
 
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("check_name", T.StringType()),
-        T.StructField("failures", T.LongType()),
-    ]
-)
-
-
 def _table_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Failure counts of all checks on one table, as (table, column, check, failures) rows."""
+    """Failure counts of all checks on one table, as (table, column, check, failures) rows.
+
+    NULL counts come from one aggregate.  Uniqueness and accepted values are
+    evaluated together: the checked columns are stacked into (check, value)
+    pairs, counted per distinct value in one grouped pass, and the offending
+    distinct values counted per check.
+    """
+    spark = df.sparkSession
     parts = []
     nn = [c for c in checks if c.check_name == "not_null"]
     if nn:
@@ -60,19 +56,33 @@ def _table_failures(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         parts.append(
             counts.selectExpr(f"stack({len(nn)}, {stacked}) AS (table_name, column_name, check_name, failures)")
         )
-    for c in checks:
-        if c.check_name == "unique":
-            v = unique(df, c.column_name)
-        elif c.check_name == "accepted_values":
-            v = accepted_values(df, c.column_name, c.values)
-        else:
-            continue
+    valued = [c for c in checks if c.check_name in ("unique", "accepted_values")]
+    if valued:
+        # One row per (check, non-NULL value).  Accepted values are matched
+        # on the typed column before the values are stacked as text.
+        entries = []
+        for i, c in enumerate(valued):
+            col = F.col(c.column_name)
+            if c.check_name == "unique":
+                flag = F.lit(True)
+            else:
+                flag = ~col.isin(list(c.values))
+            entries.append(F.struct(F.lit(i).alias("check"), col.cast("string").alias("value"), flag.alias("counted")))
+        pairs = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(
+            F.col("value").isNotNull() & F.col("counted")
+        )
+        per_value = pairs.groupBy("check", "value").agg(F.count(F.lit(1)).alias("n"))
+        kinds = {i: c.check_name for i, c in enumerate(valued)}
+        unique_ids = [i for i, k in kinds.items() if k == "unique"]
+        offending = per_value.where(~F.col("check").isin(unique_ids) | (F.col("n") > 1))
+        found = offending.groupBy("check").agg(F.count(F.lit(1)).alias("failures"))
+        specs = spark.createDataFrame(
+            [(i, c.table_name, c.column_name, c.check_name) for i, c in enumerate(valued)],
+            "check int, table_name string, column_name string, check_name string",
+        )
         parts.append(
-            v.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(c.table_name).alias("table_name"),
-                F.lit(c.column_name).alias("column_name"),
-                F.lit(c.check_name).alias("check_name"),
-                F.col("failures").cast("long"),
+            specs.join(found, "check", "left").select(
+                "table_name", "column_name", "check_name", F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures")
             )
         )
     out = parts[0]
@@ -101,10 +111,6 @@ def check_summary(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)
-
-
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """NULL count, row count and NULL share of each column, in one pass."""
     cols = list(columns or df.columns)
