@@ -2,8 +2,8 @@
 
 A plain ``lead``/``lag`` over ``Window.partitionBy(key)`` sends every row of a
 key to one task.  One learner account (a shared classroom login, say) can hold
-a large share of the log, so these operators split each series into time
-buckets:
+a large share of the log, so series found large in a seeded sample are split
+into time buckets (all others are windowed whole, as one bucket):
 
 1. rows are windowed by ``(series, bucket)``, so a hot series is spread over
    as many tasks as it has buckets;
@@ -28,6 +28,30 @@ SERIES = "_series"
 BUCKET = "_bucket"
 NULL_BUCKET = -(2**63)
 
+# Series with more rows than this are split into time buckets; smaller ones
+# are windowed whole.  Hot series are found from a seeded sample, so the
+# broadcast list of them is bounded: at most 2 * rows / HOT_SERIES_ROWS keys.
+HOT_SERIES_ROWS = 10_000_000
+HOT_SAMPLE_FRACTION = 1e-4
+HOT_SAMPLE_SEED = 17
+
+
+def hot_series(base: DataFrame, hot_rows: int, fraction: float, seed: int = HOT_SAMPLE_SEED) -> DataFrame:
+    """Series keys whose sampled size suggests more than about ``hot_rows`` rows.
+
+    The threshold on the sample is half the expected count, so series near
+    the limit are split too.  Which series are split never changes results,
+    only how the work is spread.
+    """
+    min_sampled = max(1, int(hot_rows * fraction / 2))
+    sampled = base.select(SERIES).sample(fraction=fraction, seed=seed) if fraction < 1.0 else base.select(SERIES)
+    return (
+        sampled.groupBy(SERIES)
+        .agg(F.count(F.lit(1)).alias("_sampled"))
+        .where(F.col("_sampled") >= min_sampled)
+        .select(SERIES, F.lit(True).alias("_hot"))
+    )
+
 
 def _series_key(keys: Sequence[str]) -> Column:
     # A struct key: non-NULL itself, compares NULL fields as equal, and can be
@@ -44,6 +68,8 @@ def neighbour_values(
     *,
     direction: str = "next",
     prefix: str | None = None,
+    hot_rows: int = HOT_SERIES_ROWS,
+    sample_fraction: float = HOT_SAMPLE_FRACTION,
 ) -> DataFrame:
     """Add ``<prefix><v>`` holding ``v`` of the next (or previous) row of the series.
 
@@ -59,10 +85,15 @@ def neighbour_values(
     forward = direction == "next"
     offset_fn = F.lead if forward else F.lag
 
+    keyed = df.withColumn(SERIES, _series_key(keys))
+    # Only hot series are bucketed; the rest form one bucket each.  The hot
+    # list is bounded by construction, so it is broadcast.
+    flagged = keyed.join(F.broadcast(hot_series(keyed, hot_rows, sample_fraction)), SERIES, "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     # A NULL bucket (NULL time) sorts first like its rows; the smallest long
     # keeps that order and, unlike NULL, matches itself in the join below.
-    base = df.withColumn(SERIES, _series_key(keys)).withColumn(
-        BUCKET, F.coalesce(bucket.cast("long"), F.lit(NULL_BUCKET))
+    base = flagged.withColumn(
+        BUCKET, F.when(is_hot, F.coalesce(bucket.cast("long"), F.lit(NULL_BUCKET))).otherwise(F.lit(0).cast("long"))
     )
     sort = [F.col(c).asc_nulls_first() for c in order]
     w_rows = Window.partitionBy(SERIES, BUCKET).orderBy(*sort)
@@ -75,7 +106,7 @@ def neighbour_values(
     # forward, its last when looking back.  Struct ordering matches the sort.
     edge_struct = F.struct(*[F.col(c) for c in order], *[F.col(v).alias(f"_v{i}") for i, v in enumerate(values)])
     edge = F.min(edge_struct) if forward else F.max(edge_struct)
-    summaries = base.groupBy(SERIES, BUCKET).agg(edge.alias("_edge"))
+    summaries = base.where(is_hot).groupBy(SERIES, BUCKET).agg(edge.alias("_edge"))
     w_buckets = Window.partitionBy(SERIES).orderBy(F.col(BUCKET).asc_nulls_first())
     neighbours = summaries.select(
         SERIES, BUCKET, offset_fn(F.col("_edge")).over(w_buckets).alias("_neighbour")
@@ -92,7 +123,7 @@ def neighbour_values(
     out = out.withColumn(
         exists, F.when(at_edge, F.col("_neighbour").isNotNull()).otherwise(F.lit(True))
     )
-    return out.drop(SERIES, BUCKET, "_neighbour")
+    return out.drop(SERIES, BUCKET, "_neighbour", "_hot")
 
 
 def sessionize(

@@ -37,10 +37,12 @@ def series_rows(spark):
 
 
 @pytest.mark.parametrize("direction", ["next", "previous"])
-def test_bucketed_neighbour_equals_plain_window(series_rows, direction):
+@pytest.mark.parametrize("hot_rows,fraction", [(10_000_000, 1e-4), (100, 1.0), (40, 0.5)])
+def test_bucketed_neighbour_equals_plain_window(series_rows, direction, hot_rows, fraction):
     order = ["ts", "t", "v"]
     got = neighbour_values(
-        series_rows, ["k", "w"], order, ["v"], F.floor(F.col("ts") / 3600), direction=direction, prefix="n_"
+        series_rows, ["k", "w"], order, ["v"], F.floor(F.col("ts") / 3600), direction=direction, prefix="n_",
+        hot_rows=hot_rows, sample_fraction=fraction,
     )
     w = Window.partitionBy("k", "w").orderBy(*[F.col(c).asc_nulls_first() for c in order])
     fn = F.lead if direction == "next" else F.lag
