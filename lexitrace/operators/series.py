@@ -68,7 +68,7 @@ def neighbour_values(
     *,
     direction: str = "next",
     prefix: str | None = None,
-    hot_rows: int = HOT_SERIES_ROWS,
+    hot_rows: int | None = HOT_SERIES_ROWS,
     sample_fraction: float = HOT_SAMPLE_FRACTION,
 ) -> DataFrame:
     """Add ``<prefix><v>`` holding ``v`` of the next (or previous) row of the series.
@@ -77,7 +77,8 @@ def neighbour_values(
     as in SQL); ``bucket`` must be non-decreasing in that order (for example
     the hour of the timestamp that leads ``order``).  Also adds
     ``<prefix>_exists``: whether a neighbour exists at all, so a NULL value is
-    told apart from a missing row.
+    told apart from a missing row.  With ``hot_rows=None`` every series is
+    bucketed by ``bucket`` as given (the caller has already decided).
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction must be 'next' or 'previous'")
@@ -86,10 +87,13 @@ def neighbour_values(
     offset_fn = F.lead if forward else F.lag
 
     keyed = df.withColumn(SERIES, _series_key(keys))
-    # Only hot series are bucketed; the rest form one bucket each.  The hot
-    # list is bounded by construction, so it is broadcast.
-    flagged = keyed.join(F.broadcast(hot_series(keyed, hot_rows, sample_fraction)), SERIES, "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    if hot_rows is None:
+        flagged, is_hot = keyed, F.lit(True)
+    else:
+        # Only hot series are bucketed; the rest form one bucket each.  The
+        # hot list is bounded by construction, so it is broadcast.
+        flagged = keyed.join(F.broadcast(hot_series(keyed, hot_rows, sample_fraction)), SERIES, "left")
+        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
     # A NULL bucket (NULL time) sorts first like its rows; the smallest long
     # keeps that order and, unlike NULL, matches itself in the join below.
     base = flagged.withColumn(
@@ -123,7 +127,7 @@ def neighbour_values(
     out = out.withColumn(
         exists, F.when(at_edge, F.col("_neighbour").isNotNull()).otherwise(F.lit(True))
     )
-    return out.drop(SERIES, BUCKET, "_neighbour", "_hot")
+    return out.drop(SERIES, BUCKET, "_neighbour", *(["_hot"] if hot_rows is not None else []))
 
 
 def sessionize(
@@ -133,17 +137,24 @@ def sessionize(
     gap_seconds: int,
     bucket_seconds: int = 3600,
     out: str = "session_start",
+    hot_rows: int = HOT_SERIES_ROWS,
+    sample_fraction: float = HOT_SAMPLE_FRACTION,
 ) -> DataFrame:
     """Add ``out``: the start time of the row's session.
 
     Rows of one ``key`` ordered by ``ts`` (epoch seconds, non-NULL) belong to
-    one session until a gap of more than ``gap_seconds``.  Skew-safe: a hot
-    key is processed bucket by bucket, with session starts carried across
-    buckets through a per-bucket summary.
+    one session until a gap of more than ``gap_seconds``.  Skew-safe: keys
+    found large in a sample are processed bucket by bucket, with session
+    starts carried across buckets through a per-bucket summary; other keys
+    are one bucket each.
     """
-    b = F.floor(F.col(ts) / F.lit(bucket_seconds))
+    keyed = df.withColumn(SERIES, _series_key([key]))
+    flagged = keyed.join(F.broadcast(hot_series(keyed, hot_rows, sample_fraction)), SERIES, "left").drop(SERIES)
+    b = F.when(F.coalesce(F.col("_hot"), F.lit(False)), F.floor(F.col(ts) / F.lit(bucket_seconds))).otherwise(
+        F.lit(0).cast("long")
+    )
     with_prev = neighbour_values(
-        df, [key], [ts], [ts], b, direction="previous", prefix="_prev"
+        flagged, [key], [ts], [ts], b, direction="previous", prefix="_prev", hot_rows=None
     )
     starts = with_prev.withColumn(
         "_is_start",
@@ -170,4 +181,4 @@ def sessionize(
     result = local.join(carried, on=[key, BUCKET], how="left").withColumn(
         out, F.coalesce(F.col("_local_start"), F.col("_carried"))
     )
-    return result.drop(BUCKET, "_local_start", "_carried", "_is_start", f"_prev{ts}", "_prev_exists")
+    return result.drop(BUCKET, "_hot", "_local_start", "_carried", "_is_start", f"_prev{ts}", "_prev_exists")

@@ -52,9 +52,11 @@ def test_bucketed_neighbour_equals_plain_window(series_rows, direction, hot_rows
     assert plain.select(cols).exceptAll(got.select(cols)).count() == 0
 
 
-def test_sessionize_equals_brute_force(series_rows):
+@pytest.mark.parametrize("hot_rows,fraction", [(10_000_000, 1e-4), (100, 1.0)])
+def test_sessionize_equals_brute_force(series_rows, hot_rows, fraction):
     rows = series_rows.where(F.col("ts").isNotNull()).select("k", "ts")
-    got = sorted((r.k, r.ts, r.session_start) for r in sessionize(rows, "k", "ts", 1800, bucket_seconds=3600).collect())
+    tagged = sessionize(rows, "k", "ts", 1800, bucket_seconds=3600, hot_rows=hot_rows, sample_fraction=fraction)
+    got = sorted((r.k, r.ts, r.session_start) for r in tagged.collect())
     by_key: dict[str, list[int]] = {}
     for r in rows.collect():
         by_key.setdefault(r.k, []).append(r.ts)
