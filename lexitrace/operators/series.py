@@ -102,9 +102,9 @@ def neighbour_values(
     sort = [F.col(c).asc_nulls_first() for c in order]
     w_rows = Window.partitionBy(SERIES, BUCKET).orderBy(*sort)
     exists = f"{prefix}_exists"
-    inner = base.withColumn(exists, offset_fn(F.lit(True)).over(w_rows))
-    for v in values:
-        inner = inner.withColumn(f"{prefix}{v}", offset_fn(F.col(v)).over(w_rows))
+    inner = base.withColumns(
+        {exists: offset_fn(F.lit(True)).over(w_rows), **{f"{prefix}{v}": offset_fn(F.col(v)).over(w_rows) for v in values}}
+    )
 
     # The row a neighbouring bucket contributes: its first row when looking
     # forward, its last when looking back.  Struct ordering matches the sort.
@@ -118,14 +118,14 @@ def neighbour_values(
 
     joined = inner.join(neighbours, on=[SERIES, BUCKET], how="left")
     at_edge = F.col(exists).isNull()
-    out = joined
-    for i, v in enumerate(values):
-        out = out.withColumn(
-            f"{prefix}{v}",
-            F.when(at_edge, F.col("_neighbour").getField(f"_v{i}")).otherwise(F.col(f"{prefix}{v}")),
-        )
-    out = out.withColumn(
-        exists, F.when(at_edge, F.col("_neighbour").isNotNull()).otherwise(F.lit(True))
+    out = joined.withColumns(
+        {
+            **{
+                f"{prefix}{v}": F.when(at_edge, F.col("_neighbour").getField(f"_v{i}")).otherwise(F.col(f"{prefix}{v}"))
+                for i, v in enumerate(values)
+            },
+            exists: F.when(at_edge, F.col("_neighbour").isNotNull()).otherwise(F.lit(True)),
+        }
     )
     return out.drop(SERIES, BUCKET, "_neighbour", *(["_hot"] if hot_rows is not None else []))
 
