@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lexitrace.llm import mixing, quality_rules, simhash
+from lexitrace.llm import mixing, quality_rules, rule_ensemble, simhash, site_style, toxicity, warc
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,48 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document and whether it passes the quality rules."""
     return quality_rules.judge_documents(table(spark, data_dir, "documents"))
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that no model learns labels from."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)) == fold
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model fitted to the labelled part of ``docs``, without the held-out fold."""
+    labels = table(spark, data_dir, "labels").where(~held_out(4, 2)).select("doc_id", "toxic")
+    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, with the sentences that cause it."""
+    docs = table(spark, data_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", held_out(4, 2).alias("held_out"), "score", "predicted", "sentences")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a document is of good quality, by weighted rules."""
+    labels = table(spark, data_dir, "labels").where(~held_out(5, 0))
+    scored = rule_ensemble.score_documents(table(spark, data_dir, "documents"), labels, "quality")
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to WARC archives and read back: which are stored, which revisit another."""
+    folder = warc.archive_folder(spark)
+    warc.archive_pages(table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder, payload=False).where(F.col("record_type").isin("response", "revisit"))
+    return records.select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without what its site repeats around it."""
+    texts = site_style.extract_main_text(table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
