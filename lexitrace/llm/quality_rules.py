@@ -27,7 +27,7 @@ def standard_rules() -> dict[str, Column]:
     letters = matching_chars(text, r"\p{L}")
     return {
         "symbols": F.col("n_symbols") > 0.1 * n,
-        "word_length": ~(F.col("word_chars") / n).between(2.5, 15),
+        "word_length": ~F.col("word_chars").between(2.5 * n, 15 * n),
         "repeated_lines": F.col("n_dup_lines") * 10 > 3 * (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1),
         "shouting": matching_chars(text, r"\p{Lu}") > 0.3 * letters,
         "exclamations": matching_chars(text, "!") > 0.2 * n,
@@ -45,7 +45,10 @@ def base_measures(docs: DataFrame) -> DataFrame:
         {"n_symbols": matching_chars(F.col("text"), SYMBOLS), "n_dup_lines": duplicate_lines(F.col("text"))}
     )
     repeats = F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT
-    return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats)
+    judged = measured.select("*", ((F.col("n_words") < MIN_WORDS) | repeats).alias("base_failed"))
+    # A filter on a measure would be pushed below it and compute it again for every
+    # use; no filter passes an explode.
+    return judged.select(F.explode_outer(F.array(F.struct(*judged.columns))).alias("row")).select("row.*")
 
 
 def order_rules(measured: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitrace.llm import mixing, quality_rules, rule_ensemble, simhash, site_style, toxicity, warc
+from lexitrace.llm import (
+    mixing,
+    piece_coding,
+    quality_rules,
+    rule_ensemble,
+    simhash,
+    site_style,
+    toxicity,
+    vector_neighbours,
+    warc,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +82,20 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page, without what its site repeats around it."""
     texts = site_style.extract_main_text(table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings that are nearly the same."""
+    return vector_neighbours.near_duplicate_vectors(table(spark, data_dir, "embeddings"), min_cosine=0.95)
+
+
+def piece_model_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and the length of the text they decode to."""
+    coded = piece_coding.encode_documents(table(spark, data_dir, "documents"), piece_model_file())
+    text = piece_coding.decoded(F.col("tokens"), piece_model_file())
+    return coded.select("doc_id", F.size("tokens").alias("n_tokens"), F.length(text).alias("decoded_chars"), "tokens")

@@ -203,7 +203,7 @@ def dull_branches(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance:
         F.sum("spread").alias("spread"),
         F.collect_list("n").alias("layouts"),
     )
-    base = F.log("pages")
+    base = F.log(F.greatest("pages", F.lit(2)))
     layout_entropy = F.aggregate("layouts", F.lit(0.0), lambda acc, n: acc - n / F.col("pages") * F.log(n / F.col("pages"))) / base
     own_text = 1 - F.col("spread") / F.col("kinds") / base
     importance = 0.2 * layout_entropy + 0.8 * own_text
