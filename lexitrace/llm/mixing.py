@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitrace.llm.sampling import uniform
 from lexitrace.operators.joins import small_side
 
 # Without given weights a source weighs its size to this power, so small sources
@@ -14,11 +15,6 @@ from lexitrace.operators.joins import small_side
 SMOOTHING = 0.5
 
 
-def uniform(*key: Column) -> Column:
-    """A number in (0, 1) that depends on nothing but ``key``."""
-    return (F.shiftrightunsigned(F.xxhash64(*key), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-
-
 def poisson_steps(mean: Column) -> Column:
     """P(N <= k) for k = 0, 1, ... of a Poisson variable N, until what is left is
     below the resolution of ``uniform``.  The number of values at or below a

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitrace.llm.sampling import bounded_sample
 from lexitrace.llm.text_measures import SYMBOLS, duplicate_lines, matching_chars, with_word_measures, words
 
 MIN_WORDS = 50
@@ -51,9 +52,9 @@ def base_measures(docs: DataFrame) -> DataFrame:
     return judged.select(F.explode_outer(F.array(F.struct(*judged.columns))).alias("row")).select("row.*")
 
 
-def order_rules(measured: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of ``rules`` by falling rejections per second on a sample of ``measured``."""
-    sample = measured.sample(0.1, seed=11).limit(sample_rows).cache()
+def order_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """Names of ``rules`` by falling rejections per second on a sample of ``docs`` (``text``)."""
+    sample = base_measures(bounded_sample(docs.select("text"), sample_rows, F.col("text"))).cache()
     try:
         shares = sample.agg(*[F.avg(F.coalesce(rule, F.lit(False)).cast("int")).alias(name) for name, rule in rules.items()]).first()
         seconds = {}
@@ -82,7 +83,7 @@ def judge_documents(docs: DataFrame, rules: Mapping[str, Column] | None = None)
     """
     rules = rules or standard_rules()
     texts = docs.select("doc_id", "text")
-    order = order_rules(base_measures(texts), rules)
+    order = order_rules(docs, rules)
     kept = F.when(F.col("base_failed"), F.lit(False)).otherwise(cascade(rules, order))
     return base_measures(texts).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept")
@@ -93,5 +94,5 @@ def keep_good_documents(docs: DataFrame, rules: Mapping[str, Column] | None = No
     """The rows of ``docs`` that pass, with their columns as they are."""
     rules = rules or standard_rules()
     rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text"))
-    order = order_rules(base_measures(rows.select("text")), rules)
+    order = order_rules(docs, rules)
     return base_measures(rows).where(~F.col("base_failed") & cascade(rules, order)).select("doc.*")

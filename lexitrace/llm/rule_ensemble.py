@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitrace.llm.components import materialise
+from lexitrace.llm.sampling import bounded_sample
 from lexitrace.llm.text_measures import duplicate_lines, matching_chars, words
 
-# Labelled documents the ensemble is fitted on, at most.
+# Labelled documents the ensemble is fitted on, about.
 TRAINING_DOCUMENTS = 20_000
 TREES = 12
 DEPTH = 3
@@ -100,11 +101,11 @@ def tree_paths(description: str, names: list[str]) -> list[tuple[Condition, ...]
 def train(statistics: DataFrame, label: str, max_documents: int = TRAINING_DOCUMENTS) -> RuleEnsemble:
     """Fit an ensemble to ``label`` (0 or 1) over the other columns but doc_id.
 
-    Uses at most ``max_documents`` rows, chosen by hash of doc_id.  With labels of
+    Uses about ``max_documents`` rows, chosen by hash of doc_id.  With labels of
     one kind only, the ensemble is that label's constant probability.
     """
     names = [c for c in statistics.columns if c not in ("doc_id", label)]
-    known = statistics.where(F.col(label).isNotNull()).orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    known = bounded_sample(statistics.where(F.col(label).isNotNull()), max_documents, F.col("doc_id"))
     rows = known.select(F.col(label).cast("double").alias("label"), *names, array_to_vector(F.array(*names)).alias("features")).cache()
     try:
         n, ones = rows.agg(F.count("*"), F.sum("label")).first()

@@ -25,12 +25,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitrace.llm.sampling import bounded_sample
+
 SENTENCE = re.compile(r"[^.!?\n]+[.!?]*")
 WORD = re.compile(r"[^\W\d_]+")
 # A word is described by its first 4 to 8 letters; a shorter word by itself.
 STEMS = range(4, 9)
-# Labelled documents the model is fitted on, at most.
-TRAINING_DOCUMENTS = 10_000
+# Labelled documents the model is fitted on, about.
+TRAINING_DOCUMENTS = 8_000
 # Chance that any stem without a meaning enters the model.
 SIGNIFICANCE = 0.05
 # Sentences without toxicity that each stem is taken to have been seen in besides.
@@ -117,9 +119,9 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 500, tolerance:
 
 
 def train(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit on at most ``max_documents`` rows of ``labelled`` (``text``, ``toxic``), chosen by text hash."""
+    """Fit on about ``max_documents`` rows of ``labelled`` (``text``, ``toxic``), chosen by text hash."""
     rows = labelled.where("toxic IS NOT NULL").select("text", "toxic")
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(max_documents).toPandas()
+    sample = bounded_sample(rows, max_documents, F.col("text")).toPandas()
     return fit(sample["text"].tolist(), sample["toxic"].tolist())
 
 

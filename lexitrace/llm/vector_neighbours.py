@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexitrace.llm.components import connected_components, materialise
+from lexitrace.llm.sampling import bounded_sample
 from lexitrace.operators.joins import small_side
 
 TREES = 12
@@ -174,7 +175,7 @@ def enlarged_lists(vectors: DataFrame, members: DataFrame, min_cosine: float) ->
 
 def audit(vectors: DataFrame, found: DataFrame, min_cosine: float, sample_size: int = AUDIT_VECTORS) -> float:
     """Share of the true links of a sample of vectors that ``found`` (``vec_id``, ``n_links``) has."""
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(3))).limit(sample_size).select("vec_id", "dim", "vector").toPandas()
+    sample = bounded_sample(vectors, sample_size, F.col("vec_id"), F.lit(3)).toPandas()
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
