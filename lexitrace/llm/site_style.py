@@ -189,9 +189,11 @@ def dull_branches(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance:
 
     A node's importance is the mean of its layout entropy and of one minus the
     entropy of its texts over pages, both to the base of the number of pages it
-    is on, weighted towards the texts.  Copies of a page count once.
+    is on, weighted towards the texts.  Copies of a page count once.  Pages that
+    mark their article with an element of its own need no tree and are left out.
     """
-    known = pages.select(host_of(F.col("url")).alias("host"), F.col("html")).where("html IS NOT NULL")
+    unmarked = pages.where(~F.col("html").rlike(r"(?i)<(?:article|main)[\s>]"))
+    known = unmarked.select(host_of(F.col("url")).alias("host"), F.col("html"))
     nodes = known.mapInPandas(_node_texts, "host string, page long, path long, layout int, content long")
     texts = nodes.distinct().groupBy("host", "path", "layout", "content").agg(F.count("*").alias("n"))
     per_layout = texts.groupBy("host", "path", "layout").agg(
