@@ -64,7 +64,7 @@ def encode_record(row: dict) -> bytes:
         "Content-Length": len(block),
     }
     lines = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
-    packer = zlib.compressobj(6, wbits=31)
+    packer = zlib.compressobj(1, wbits=31)
     return packer.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
