@@ -43,6 +43,10 @@ def recall_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.recall_by_exposure(traces(spark, data_dir))
 
 
+def family_gap_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.family_gap_by_exposure(traces(spark, data_dir))
+
+
 def session_accuracy_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.session_accuracy_histogram(traces(spark, data_dir))
 
@@ -81,6 +85,10 @@ def practice_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return learners.practice_sessions(source(spark, data_dir, "practice_log"))
 
 
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learners.session_length_distribution(source(spark, data_dir, "practice_log"))
+
+
 def learner_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return learners.learner_streaks(source(spark, data_dir, "practice_log"))
 

@@ -165,7 +165,9 @@ def sessionize(
     w_rows = (
         Window.partitionBy(key, BUCKET)
         .orderBy(F.col(ts))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # A range takes in rows of the same second: a session's start among them
+        # counts for all, in whatever order a sort leaves them.
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = starts.withColumn("_local_start", F.max(start_ts).over(w_rows))
 

@@ -224,6 +224,34 @@ def heavy_learners(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     return heavy.select("user_id", "practices", "share", "languages", F.row_number().over(w).alias("rank"))
 
 
+def session_length_distribution(log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """How long sessions are, in practices and in whole minutes, per language practised.
+
+    A session counts once, at its whole length, in every language practised in it.
+    """
+    rows = log.where("user_id IS NOT NULL AND timestamp IS NOT NULL").select("user_id", "timestamp", "learning_language")
+    sessions = sessionize(rows, "user_id", "timestamp", gap_seconds).groupBy("user_id", "session_start").agg(
+        F.count(F.lit(1)).alias("practices"),
+        F.floor((F.max("timestamp") - F.col("session_start")) / 60).alias("minutes"),
+        F.collect_set("learning_language").alias("languages"),
+    )
+    lengths = [F.struct(F.lit(m).alias("measure"), F.col(m).alias("length")) for m in ("practices", "minutes")]
+    counted = (
+        sessions.select(F.explode("languages").alias("learning_language"), "practices", "minutes")
+        .select("learning_language", F.inline(F.array(*lengths)))
+        .groupBy("learning_language", "measure", "length")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    # Windows run over distinct lengths, not over sessions.
+    per_language = Window.partitionBy("learning_language", "measure")
+    total = F.sum("sessions").over(per_language)
+    return counted.select(
+        "*",
+        (F.col("sessions") / total).alias("share"),
+        (F.sum("sessions").over(per_language.orderBy("length")) / total).alias("cumulative_share"),
+    )
+
+
 # DuckDB SQL of the learner views over a ``practice_log`` view, used to check them.
 _TS = 'make_timestamp("timestamp" * 1000000)'
 
@@ -232,7 +260,7 @@ WITH r AS (SELECT * FROM practice_log WHERE user_id IS NOT NULL AND "timestamp"
 f AS (SELECT *, CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY user_id ORDER BY "timestamp") <= 1800
                      THEN 0 ELSE 1 END AS s FROM r),
 g AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY "timestamp"
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
 SELECT user_id, make_timestamp(min("timestamp") * 1000000) AS session_start,
     make_timestamp(max("timestamp") * 1000000) AS session_end, count(*) AS practices,
     count(DISTINCT lexeme_id) AS lexemes, CAST(sum(session_seen) AS BIGINT) AS seen,

@@ -104,6 +104,20 @@ def recall_by_exposure(traces: DataFrame) -> DataFrame:
     )
 
 
+def family_gap_by_exposure(traces: DataFrame) -> DataFrame:
+    """Germanic and Romance accuracy, and their gap, by doubling buckets of earlier exposures."""
+    families = {"germanic": F.col("learning_language_is_germanic"), "romance": F.col("learning_language_is_romance")}
+    seen, correct = F.col("session_times_seen_word"), F.col("session_times_correct_word")
+    totals = []
+    for family, member in families.items():
+        total = F.sum(F.when(member, seen))
+        totals.append(F.count_if(member).alias(f"{family}_practices"))
+        totals.append(F.try_divide(F.sum(F.when(member, correct)), total).alias(f"{family}_accuracy"))
+    rows = traces.where((F.col("total_times_seen_word") >= 0) & (families["germanic"] | families["romance"]))
+    gaps = rows.groupBy(exposure_bucket("total_times_seen_word").alias("exposure_bucket")).agg(*totals)
+    return gaps.withColumn("accuracy_gap", F.col("germanic_accuracy") - F.col("romance_accuracy"))
+
+
 def session_accuracy_histogram(traces: DataFrame, bins: int = 10) -> DataFrame:
     """Distribution of in-session accuracy per language in ``bins`` equal bins of [0, 1)."""
     rate = F.col("session_learning_rate")
@@ -174,10 +188,10 @@ def cross_family_learners(traces: DataFrame) -> DataFrame:
 def weekly_cohort_retention(traces: DataFrame) -> DataFrame:
     """Active learners per week after the week of their first practice, by start cohort.
 
-    Works on distinct (learner, week) pairs, whose number per learner is
+    Practices without a learner belong to no cohort.  Works on distinct (learner, week) pairs, whose number per learner is
     bounded by the weeks the data spans, however active a learner is.
     """
-    weeks = traces.select("user_id", F.to_date(F.date_trunc("week", "created_at")).alias("week")).distinct()
+    weeks = traces.where("user_id IS NOT NULL").select("user_id", F.to_date(F.date_trunc("week", "created_at")).alias("week")).distinct()
     cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     active = weeks.join(cohorts, "user_id").withColumn(
         "week_offset", (F.datediff("week", "cohort_week") / 7).cast("int")
@@ -305,7 +319,7 @@ SELECT user_id, germanic_seen, germanic_correct, germanic_correct / NULLIF(germa
 FROM u WHERE g > 0 AND r > 0"""
 
 WEEKLY_COHORT_RETENTION_SQL = f"""{_T},
-a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', created_at) AS DATE) AS week FROM traces),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', created_at) AS DATE) AS week FROM traces WHERE user_id IS NOT NULL),
 c AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY 1),
 z AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1)
 SELECT c.cohort_week, CAST((a.week - c.cohort_week) / 7 AS INTEGER) AS week_offset,
