@@ -44,7 +44,7 @@ class PieceModel:
         self.ids = {lib.id_to_piece(i): i for i in plain}
         self.scores = {piece: lib.get_score(i) for piece, i in self.ids.items()}
         self.reach = max(map(len, self.ids))
-        self.follows = lru_cache(1 << 20)(self._follows)
+        self.follows = lru_cache(1 << 18)(self._follows)
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text: the neighbours with the highest-scoring union merge first."""
