@@ -13,10 +13,15 @@ whole.  The method is a max-plus scan:
 * Max-plus products of the matrices are associative.  They give each chunk's
   state on the best path of the whole text, and every chunk then traces its own
   pieces back.
+* No piece of a usual model goes on past the end of a word, so every path meets at
+  the first and at the last word that begins in a chunk.  Between the two there is
+  nothing to choose: the library encodes that part, and only the words at the
+  chunk's edges are searched.  Text without spaces is searched in full.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+WORD_START = re.compile(f"(?<!{SPACE}){SPACE}")
 # Code points from which a text is cut, and those of a chunk.
 GIANT_CHARS = 65_536
 CHUNK_CHARS = 16_384
@@ -44,6 +50,7 @@ class PieceModel:
         self.ids = {lib.id_to_piece(i): i for i in plain}
         self.scores = {piece: lib.get_score(i) for piece, i in self.ids.items()}
         self.reach = max(map(len, self.ids))
+        self.spans_words = any(WORD_START.search(piece, 1) for piece in self.ids)
         self.follows = lru_cache(1 << 18)(self._follows)
 
     def merge(self, text: str) -> list[str]:
@@ -100,9 +107,31 @@ class PieceModel:
                     found.append((end - boundary, text[begin:end]))
         return found
 
+    def word_starts(self, text: str, lo: int, hi: int) -> tuple[int, int] | None:
+        """First and last place in ``text[lo:hi]`` that no piece can span."""
+        starts = [] if self.spans_words else [m.start() for m in WORD_START.finditer(text, lo, hi)]
+        return (starts[0], starts[-1]) if starts else None
+
     def transfer(self, text: str, lo: int, hi: int) -> dict[State, dict[State, float]]:
         """Best weight from each state at ``lo`` to each state at ``hi``.
 
+        What lies between the first and the last word start weighs the same on
+        every path and is left out.
+        """
+        if (words := self.word_starts(text, lo, hi)) is None:
+            return self.searched_transfer(text, lo, hi)
+        first, last = words
+        exits = {(end - hi, piece): weight for end, _, piece, weight in self.paths(text, last, "", hi) if end >= hi}
+        matrix = {}
+        for ahead, before in self.entries(text, lo):
+            reached = {lo + ahead: 0.0} | {end: weight for end, _, _, weight in self.paths(text, lo + ahead, before, first)}
+            if first in reached:
+                matrix[(ahead, before)] = {leave: reached[first] + weight for leave, weight in exits.items()}
+        return matrix
+
+    def searched_transfer(self, text: str, lo: int, hi: int) -> dict[State, dict[State, float]]:
+        """The same for a chunk in which no word begins.
+
         Paths from different states soon agree; from there on they share one search.
         """
         matrix, first = {}, {}
@@ -127,10 +156,20 @@ class PieceModel:
 
     def trace(self, text: str, lo: int, hi: int, entry: State, leave: State) -> list[int]:
         """Ids of the pieces after ``entry`` up to and including ``leave``."""
-        steps = {end: (begin, piece) for end, begin, piece, _ in self.paths(text, lo + entry[0], entry[1], hi)}
-        at, pieces = hi + leave[0], []
-        while at > lo + entry[0]:
-            at, piece = steps[at]
+        start, end = lo + entry[0], hi + leave[0]
+        if (words := self.word_starts(text, lo, hi)) is None:
+            return self.walk(text, start, entry[1], end, hi)
+        first, last = words
+        # The library puts the space before the first word itself.
+        between = self.library.encode(text[first + 1 : last].replace(SPACE, " "))
+        return self.walk(text, start, entry[1], first, first) + between + self.walk(text, last, "", end, hi)
+
+    def walk(self, text: str, start: int, before: str, end: int, stop: int) -> list[int]:
+        """Ids of the pieces of ``text[start:end]`` after the piece ``before``."""
+        steps = {at: (begin, piece) for at, begin, piece, _ in self.paths(text, start, before, stop)}
+        pieces = []
+        while end > start:
+            end, piece = steps[end]
             pieces.append(piece)
         return [i for piece in reversed(pieces) for i in self.piece_ids(piece)]
 
