@@ -22,11 +22,13 @@ whole.  The method is a max-plus scan:
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,9 +76,6 @@ class PieceModel:
             return [self.ids[piece]]
         return [self.library.piece_to_id(f"<0x{byte:02X}>") for byte in piece.encode()]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        return np.array(self.library.encode(text or ""), dtype=np.int32)
-
     def paths(self, text: str, start: int, before: str, stop: int) -> Iterator[tuple[int, int, str, float]]:
         """Last piece of every prefix that begins at ``start`` after the piece ``before``.
 
@@ -264,10 +263,14 @@ def encode_documents(
     with open(model_file, "rb") as stream:
         proto = stream.read()
 
-    @F.pandas_udf("array<int>")
-    def encoded(texts: pd.Series) -> pd.Series:
-        model = load_model(proto)
-        return pd.Series([model.encode(text) for text in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        library = load_model(proto).library
+        ids, ends = array("i"), array("i", [0])
+        for text in texts:
+            ids.extend(library.encode(text.as_py() or ""))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(np.asarray(ends)), pa.array(np.asarray(ids)))
 
     giant = F.coalesce(F.length("text") > giant_chars, F.lit(False))
     short = docs.where(~giant).select("doc_id", encoded("text").alias("tokens"))
@@ -277,13 +280,20 @@ def encode_documents(
 
 
 def decoded(tokens: Column, model_file: str) -> Column:
-    """Text of an array of ids."""
-    with open(model_file, "rb") as stream:
-        proto = stream.read()
+    """Text of an array of ids, without the space that encoding puts before it.
 
-    @F.pandas_udf("string")
-    def text_of(rows: pd.Series) -> pd.Series:
-        library = load_model(proto).library
-        return pd.Series([library.decode(ids.tolist()) if ids is not None else None for ids in rows], dtype=object)
+    The pieces are looked up as hexadecimal bytes, because the bytes of a character
+    that the model lacks are pieces of their own.  Ids outside the model and control
+    pieces give no text.
+    """
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+
+    def hex_bytes(i: int) -> str:
+        piece = library.id_to_piece(i)
+        if library.is_byte(i):
+            return piece[3:5]
+        return "" if library.is_control(i) else (" ⁇ " if library.is_unknown(i) else piece.replace(SPACE, " ")).encode().hex()
 
-    return text_of(tokens)
+    pieces = F.split(F.lit(",".join(map(hex_bytes, range(library.vocab_size())))), ",")
+    joined = F.array_join(F.transform(tokens, lambda i: F.get(pieces, i)), "")
+    return F.regexp_replace(F.make_valid_utf8(F.unhex(joined).cast("string")), "^ ", "")

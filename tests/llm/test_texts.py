@@ -104,7 +104,7 @@ def test_chunked_encoding_equals_the_library(frame):
     rng = random.Random(6)
     parts = ["the", "ing", " ", "  ", "漢", "é", "\n", "1", "!!", "x" * 9, "ß", " of"]
     texts = [None, "", " "] + ["".join(rng.choices(parts, k=n)) for n in (1, 5, 300, 400, 900)]
-    texts.append(texts[-1])
+    texts += [texts[-1], "漢字かな" * 120, "word " * 80 + "漢字" * 90 + " end" * 50]
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = frame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
     coded = piece_coding.encode_documents(docs, model_file, giant_chars=200, chunk_chars=50)
