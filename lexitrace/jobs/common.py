@@ -9,6 +9,7 @@ from lexitrace.operators.traces import learning_traces
 from lexitrace.session import use_utc
 from lexitrace.sources import tables
 from lexitrace.sources.calendar import DEFAULT_END, DEFAULT_START, date_dimension
+from lexitrace.sources.store import input_fingerprint
 
 DEFAULT_NATIVE = "en"
 
@@ -18,6 +19,12 @@ def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables.read_source(spark, data_dir, name)
 
 
+def log_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identifies what the default traces are built from: log, languages and parameters."""
+    paths = [tables.table_file(data_dir, name) for name in ("practice_log", "languages")]
+    return input_fingerprint(spark, paths, {"native": DEFAULT_NATIVE, "start": DEFAULT_START, "end": DEFAULT_END})
+
+
 def staged_log(spark: SparkSession, data_dir: str, native: str | None = DEFAULT_NATIVE) -> DataFrame:
     return stage_practice_log(source(spark, data_dir, "practice_log"), native)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitrace.jobs.common import source, staged_log, traces
+from lexitrace.jobs.common import log_fingerprint, source, staged_log, traces
 from lexitrace.operators.staging import stage_modifiers as _stage_modifiers
 from lexitrace.operators.staging import stage_parts_of_speech as _stage_pos
 from lexitrace.plans import marts
@@ -38,7 +38,7 @@ def stage_parts_of_speech(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_learning_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the learning traces; returns the stored table."""
-    return write_and_read(traces(spark, data_dir), "learning_traces")
+    return write_and_read(traces(spark, data_dir), "learning_traces", fingerprint=log_fingerprint(spark, data_dir))
 
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

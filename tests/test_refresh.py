@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lexitrace.jobs import marts as mart_jobs
+from lexitrace.jobs import refresh as jobs
 from lexitrace.jobs.common import source, traces
 from lexitrace.operators.quality import deduplicate
 from lexitrace.plans import marts, refresh
@@ -88,6 +90,44 @@ def test_incremental_traces_equal_a_rebuild(spark, small_dir):
     assert _same(updated, rebuilt)
 
 
+def test_uploads_in_a_row_are_applied_without_a_rebuild(spark, small_dir, store_root, monkeypatch):
+    spark.conf.set("lexitrace.output.dir", f"{store_root}/stored")
+    data_dir = f"{store_root}/input"
+    for name in ("practice_log", "languages"):
+        source(spark, small_dir, name).write.parquet(f"{data_dir}/{name}.parquet")
+    lines = source(spark, small_dir, "log_lines")
+    early = F.col("file_name") == lines.agg(F.min("file_name")).first()[0]
+    update_marts = jobs._update_marts
+
+    def no_rebuild(*args, **kwargs):
+        raise AssertionError("the traces were rebuilt")
+
+    def stop(*args):
+        raise _Stop
+
+    monkeypatch.setattr(jobs, "_rebuilt", no_rebuild)
+    try:
+        mart_jobs.build_learning_traces(spark, data_dir)
+        lines.where(early).write.parquet(f"{data_dir}/log_lines.parquet")
+        jobs.incremental_traces_refresh(spark, data_dir)
+        lines.where(~early).write.mode("append").parquet(f"{data_dir}/log_lines.parquet")
+        monkeypatch.setattr(jobs, "_update_marts", stop)
+        with pytest.raises(_Stop):
+            jobs.incremental_traces_refresh(spark, data_dir)
+        monkeypatch.setattr(jobs, "_update_marts", update_marts)
+        updated = jobs.incremental_traces_refresh(spark, data_dir)
+        # The built traces, then one version for each upload.
+        current = latest_commit(spark, "learning_traces")
+        assert current.seq == 3
+        for name in marts.MARTS:
+            assert latest_commit(spark, name).upstream == {"learning_traces": current.data_dir}
+        loaded, _ = uploads.load_uploads(lines)
+        log = source(spark, small_dir, "practice_log")
+        assert _same(updated, traces(spark, small_dir, raw=log.unionByName(loaded.select(*log.columns))))
+    finally:
+        spark.conf.unset("lexitrace.output.dir")
+
+
 def test_merge_keeps_newest_upload_and_is_idempotent(spark, small_dir):
     target = deduplicate(source(spark, small_dir, "practice_log"))
     loaded, _ = uploads.load_uploads(source(spark, small_dir, "log_lines"))
