@@ -7,24 +7,28 @@ with their presentation (tag, role, id and classes).  Two entropies rate a node:
 * content: how evenly its texts are spread over them.  Text that most pages
   repeat is the site's, text of a single page is the page's own.
 
-Branches of low importance are cut from every page.  What an element says about
-itself counts first: a menu or an advert is removed even where its text varies,
-and an article's own paragraphs stay even where pages quote each other.
+Texts and branches of low importance are cut from every page.  What an element says
+about itself counts first: a menu or an advert is removed even where its text varies.
+Inside an article own paragraphs and repeated notices often share a path, so there
+each text is judged by itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexitrace.llm.components import materialise
 from lexitrace.operators.joins import small_side
+from lexitrace.session import checkpoint_root, new_run_id
 
 # Elements without text of their own, and elements that are never part of an article.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -160,70 +164,88 @@ def candidates(blocks: list[Block]) -> list[Block]:
     return [block for block in clean if block.article] or clean
 
 
-def main_text(html: str | None, dull_paths: frozenset[int] | set[int]) -> str:
-    """Main text of a page, one line for each block, without branches in ``dull_paths``."""
-    return "\n".join(b.text for b in candidates(page_blocks(html)) if b.article or b.path not in dull_paths)
-
-
 def host_of(url) -> F.Column:
     """Host of a URL in lower case; empty where there is none."""
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit("")))
 
 
-def _node_texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Nodes of pages without a marked article: style path, layout and text, as hashes."""
+def _page_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pages with their candidate blocks: style path, blocks on that path, article or not, and text."""
     for frame in frames:
-        rows = []
-        for host, html in zip(frame["host"], frame["html"]):
-            blocks = [b for b in candidates(page_blocks(html)) if not b.article]
-            layout: dict[int, int] = {}
-            for b in blocks:
-                layout[b.path] = layout.get(b.path, 0) + 1
-            page = xxhash.xxh64_intdigest("\n".join(b.text for b in blocks)) >> 1
-            rows += {(host, page, b.path, min(layout[b.path], 8), xxhash.xxh64_intdigest(b.text) >> 1) for b in blocks}
-        yield pd.DataFrame(rows, columns=["host", "page", "path", "layout", "content"])
-
-
-def dull_branches(pages: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
-    """Style paths of low importance for each host: ``host``, ``dull_paths``.
-
-    A node's importance is the mean of its layout entropy and of one minus the
-    entropy of its texts over pages, both to the base of the number of pages it
-    is on, weighted towards the texts.  Copies of a page count once.  Pages that
-    mark their article with an element of its own need no tree and are left out.
+        columns = {"paths": [], "layouts": [], "articles": [], "texts": []}
+        for html in frame.pop("html"):
+            blocks = candidates(page_blocks(html))
+            layout = Counter(b.path for b in blocks)
+            columns["paths"].append([b.path for b in blocks])
+            columns["layouts"].append([min(layout[b.path], 8) for b in blocks])
+            columns["articles"].append([b.article for b in blocks])
+            columns["texts"].append([b.text for b in blocks])
+        yield frame.assign(**columns)
+
+
+def page_table(pages: DataFrame) -> DataFrame:
+    """Every row of ``pages`` with its host and blocks, parsed once and stored."""
+    folder = f"{checkpoint_root(pages.sparkSession)}/page-blocks-{new_run_id()}"
+    hosted = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), "html")
+    kinds = {f.name: f.dataType.simpleString() for f in hosted.schema if f.name != "html"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+    blocks = "paths array<long>, layouts array<int>, articles array<boolean>, texts array<string>"
+    hosted.mapInPandas(_page_blocks, f"{schema}, {blocks}").write.parquet(folder)
+    return pages.sparkSession.read.parquet(folder)
+
+
+def dull_branches(blocks: DataFrame, min_pages: int = MIN_PAGES, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
+    """What each host repeats, from a ``page_table``: ``host``, ``dull_paths``, ``dull_texts``.
+
+    The importance of a text on a node is the mean of the node's layout entropy and
+    of one minus the logarithm of the pages that hold the text, both to the base of
+    the number of pages the node is on, weighted towards the text.  A node's
+    importance is the mean over its texts.  Copies of a page count once.
+    ``dull_texts`` are hashes of path and text.
     """
-    unmarked = pages.where(~F.col("html").rlike(r"(?i)<(?:article|main)[\s>]"))
-    known = unmarked.select(host_of(F.col("url")).alias("host"), F.col("html"))
-    nodes = known.mapInPandas(_node_texts, "host string, page long, path long, layout int, content long")
-    texts = nodes.distinct().groupBy("host", "path", "layout", "content").agg(F.count("*").alias("n"))
-    per_layout = texts.groupBy("host", "path", "layout").agg(
-        F.sum("n").alias("n"), F.count("*").alias("kinds"), F.sum(F.log("n")).alias("spread")
+    at = F.arrays_zip("paths", "layouts", "texts")
+    texts = F.transform(at, lambda b: F.struct(b["paths"].alias("path"), b["layouts"].alias("layout"), F.xxhash64(b["paths"], b["texts"]).alias("leaf")))
+    nodes = F.transform(at, lambda b: F.struct(b["paths"].alias("path"), b["layouts"].alias("layout"), F.lit(None).cast("long").alias("leaf")))
+    held = blocks.select("host", F.array_distinct(F.concat(texts, nodes)).alias("nodes")).distinct()
+    counted = held.select("host", F.inline("nodes")).groupBy("host", "path", "layout", "leaf").agg(F.count("*").alias("n"))
+    counted = materialise(counted)
+    pages = F.col("pages")
+    spread = F.aggregate("kinds", F.lit(0.0), lambda acc, n: acc - n / pages * F.log(n / pages))
+    branches = (
+        counted.where("leaf IS NULL")
+        .groupBy("host", "path")
+        .agg(F.sum("n").alias("pages"), F.collect_list("n").alias("kinds"))
+        .where(pages >= min_pages)
+        .select("host", "path", F.log("pages").alias("base"), (spread / F.log("pages")).alias("layout_entropy"))
     )
-    merged = per_layout.groupBy("host", "path").agg(
-        F.sum("n").alias("pages"),
-        F.sum("kinds").alias("kinds"),
-        F.sum("spread").alias("spread"),
-        F.collect_list("n").alias("layouts"),
+    leaves = counted.where("leaf IS NOT NULL").groupBy("host", "path", "leaf").agg(F.sum("n").alias("n"))
+    importance = 0.2 * F.col("layout_entropy") + 0.8 * (1 - F.log("n") / F.col("base"))
+    judged = leaves.join(small_side(branches), ["host", "path"]).select("host", "path", "leaf", importance.alias("importance"))
+    merged = judged.groupBy("host", "path").agg(
+        F.avg("importance").alias("importance"), F.collect_set(F.when(F.col("importance") < min_importance, F.col("leaf"))).alias("leaves")
+    )
+    dull = merged.where((F.col("importance") < min_importance) | (F.size("leaves") > 0))
+    return dull.groupBy("host").agg(
+        F.collect_set(F.when(F.col("importance") < min_importance, F.col("path"))).alias("dull_paths"),
+        F.flatten(F.collect_list("leaves")).alias("dull_texts"),
     )
-    base = F.log(F.greatest("pages", F.lit(2)))
-    layout_entropy = F.aggregate("layouts", F.lit(0.0), lambda acc, n: acc - n / F.col("pages") * F.log(n / F.col("pages"))) / base
-    own_text = 1 - F.col("spread") / F.col("kinds") / base
-    importance = 0.2 * layout_entropy + 0.8 * own_text
-    dull = merged.where((F.col("pages") >= min_pages) & (importance < min_importance))
-    return dull.groupBy("host").agg(F.collect_set("path").alias("dull_paths"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
+    Text that most pages of a site repeat in the same place is left out, also inside
+    articles.  Outside them a branch of such text goes as a whole.
+
     A null or empty page gives an empty text.  Character references are decoded,
     white space inside a block is one space, and blocks are joined by a line end.
     """
-    dull = small_side(dull_branches(pages))
+    blocks = page_table(pages)
+    dull = small_side(materialise(dull_branches(blocks)))
 
-    @F.pandas_udf("string")
-    def text_of(html: pd.Series, dull_paths: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, set(p) if p is not None else frozenset()) for h, p in zip(html, dull_paths)], dtype=object)
+    def own(b: Column) -> Column:
+        repeated = F.array_contains("dull_texts", F.xxhash64(b["paths"], b["texts"]))
+        return ~F.coalesce(repeated | (~b["articles"] & F.array_contains("dull_paths", b["paths"])), F.lit(False))
 
-    hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    return hosted.join(dull, "host", "left").select("page_id", "url", text_of("html", "dull_paths").alias("text"))
+    kept = F.filter(F.arrays_zip("paths", "articles", "texts"), own)
+    return blocks.join(dull, "host", "left").select("page_id", "url", F.array_join(kept["texts"], "\n").alias("text"))

@@ -16,7 +16,7 @@ def test_main_text_leaves_out_what_is_not_the_article():
         "<p>One <b>two</b>\n  three<br>four<p>Five<script>var a = '</p>';</script> six<div class='ad'>Buy</div><form>Mail</form>"
         "<ul><li>a<li>b</ul></article><div id=comments><p>First!</p></div><footer>End"
     )
-    assert site_style.main_text(html, set()).split("\n") == ["Title & more", "One two three four", "Five six", "a", "b"]
+    assert [b.text for b in site_style.candidates(site_style.page_blocks(html))] == ["Title & more", "One two three four", "Five six", "a", "b"]
 
 
 def test_text_that_a_site_repeats_is_removed(frame):
@@ -27,6 +27,13 @@ def test_text_that_a_site_repeats_is_removed(frame):
     assert site_style.extract_main_text(frame([], PAGES)).count() == 0
 
 
+def test_text_that_a_site_repeats_inside_its_articles_is_removed(frame):
+    html = "<body><article><h1>Title {0}</h1><p>Own text {0}</p><p>Join our letter</p><div>Thanks for reading</div><p>Shared by {1}</p></article>"
+    rows = [(i, f"http://a.b/{i}", html.format(i, i // 2), 0) for i in range(12)]
+    found = {r.page_id: r.text for r in site_style.extract_main_text(frame(rows, PAGES)).collect()}
+    assert found == {i: f"Title {i}\nOwn text {i}\nShared by {i // 2}" for i in range(12)}
+
+
 def test_archives_hold_every_payload_once(spark, frame):
     long, other = "é" * 600, "z" * 999
     rows = [(1, "http://a/1", long, 0), (7, "http://a/7", long, 0), (3, None, long, 0), (4, "u\r\nv", other, 0), (5, "u", other, 0), (6, "u", None, 0)]
