@@ -2,9 +2,9 @@
 
 A neighbour graph starts from the leaves of random-projection trees and is refined
 by joining each vector's neighbours with one another, until no more links appear.
-Lists are short; a vector whose list is full of links has more of them than the
-list shows, so lists are enlarged to everything its component holds, compared in
-blocks.  An audit compares a sample with all vectors, and more trees are grown
+Lists are short, so a list full of links does not show them all.  Wherever vectors
+are compared, ties therefore join everything that is linked there, whatever the lists
+keep; components come from the ties, and links are counted within them in blocks.  An audit compares a sample with all vectors, and more trees are grown
 until its recall is reached.
 """
 
@@ -31,7 +31,8 @@ LIST_SIZE = 12
 AUDIT_VECTORS = 500
 MIN_RECALL = 0.98
 
-EDGE = "src long, dst long, cosine double"
+# A tie says that two vectors are in one component; it has no cosine of its own.
+EDGE = "src long, dst long, cosine double, tie boolean"
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -49,25 +50,52 @@ def comparable(vectors: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["vec_id"])
 
 
-def _best_edges(ids: np.ndarray, units: np.ndarray, least: float, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's ``keep`` closest others with a cosine of ``least`` or more, and the
-    smallest id among them, which ties dense groups together."""
-    cosine = units @ units.T
+def _smallest_linked(labels: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Smallest label that each row reaches over ``linked`` pairs."""
+    while True:
+        lower = np.minimum(labels, np.where(linked, labels, np.iinfo(np.int64).max).min(axis=1))
+        if np.array_equal(lower, labels):
+            return labels
+        labels = lower
+
+
+def _best_edges(ids: np.ndarray, labels: np.ndarray, units: np.ndarray, keep: int, min_cosine: float) -> tuple[np.ndarray, ...]:
+    """Columns of ``EDGE``: each row's ``keep`` closest others, and ties between the
+    labels of all rows that links of ``min_cosine`` join here."""
+    least, cosine = weakest_edge(min_cosine), units @ units.T
     np.fill_diagonal(cosine, -1.0)
-    near = cosine >= least
-    rows = np.nonzero(near.any(axis=1))[0]
-    if not len(rows):
-        return ids[:0], ids[:0], cosine[0, :0]
-    cosine, near = cosine[rows], near[rows]
+    rows = np.nonzero((cosine >= least).any(axis=1))[0]
+    if len(rows) < 2:
+        return ids[:0], ids[:0], cosine[0, :0], ids[:0] > 0
+    ids, labels, cosine = ids[rows], labels[rows], cosine[np.ix_(rows, rows)]
     top = np.argpartition(-cosine, min(keep, len(ids) - 1) - 1, axis=1)[:, :keep]
-    first = np.where(near, ids, np.iinfo(np.int64).max).argmin(axis=1)[:, None]
-    columns = np.hstack([top, first])
-    values = np.take_along_axis(cosine, columns, axis=1)
+    values = np.take_along_axis(cosine, top, axis=1)
     r, c = np.nonzero(values >= least)
-    return ids[rows][r], ids[columns[r, c]], values[r, c]
+    lowest = _smallest_linked(labels, cosine >= min_cosine)
+    ties = np.unique(np.stack([labels, lowest], axis=1)[labels != lowest], axis=0)
+    return (
+        np.concatenate([ids[r], ties[:, 0]]),
+        np.concatenate([ids[top[r, c]], ties[:, 1]]),
+        np.concatenate([values[r, c], np.zeros(len(ties))]),
+        np.arange(len(r) + len(ties)) >= len(r),
+    )
+
+
+def weakest_edge(min_cosine: float) -> float:
+    """The cosine that two steps of ``min_cosine`` guarantee; weaker edges cannot lead
+    from one link to the next."""
+    return 2 * min_cosine**2 - 1
 
 
-def _tree_edges(vectors: DataFrame, leaf_bits: int, seed: int, least: float) -> DataFrame:
+def labelled(vectors: DataFrame, members: DataFrame | None) -> DataFrame:
+    """``vectors`` with ``label``: the component known so far, or the vector's own id."""
+    if members is None:
+        return vectors.withColumn("label", F.col("vec_id"))
+    known = members.select(F.col("node").alias("vec_id"), "component")
+    return vectors.join(known, "vec_id", "left").withColumn("label", F.coalesce("component", "vec_id")).drop("component")
+
+
+def _tree_edges(vectors: DataFrame, leaf_bits: int, seed: int, min_cosine: float) -> DataFrame:
     """Edges between close vectors that share a leaf of a random-projection tree."""
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,14 +104,15 @@ def _tree_edges(vectors: DataFrame, leaf_bits: int, seed: int, least: float) ->
                 planes = np.random.default_rng([seed, dim]).standard_normal((dim, TREES * leaf_bits))
                 bits = (unit_rows(rows["vector"]) @ planes > 0).reshape(len(rows), TREES, leaf_bits)
                 codes = bits @ (1 << np.arange(leaf_bits, dtype=np.int64))
-                yield pd.DataFrame({"vec_id": rows["vec_id"], "dim": dim, "vector": rows["vector"], "leaves": list(codes)})
+                yield pd.DataFrame({"vec_id": rows["vec_id"], "dim": dim, "vector": rows["vector"], "label": rows["label"], "leaves": list(codes)})
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        found = _best_edges(frame["vec_id"].to_numpy(), unit_rows(frame["vector"]), least, LIST_SIZE)
-        return pd.DataFrame(dict(zip(("src", "dst", "cosine"), found)))
+        ids, labels = frame["vec_id"].to_numpy(), frame["label"].to_numpy()
+        found = _best_edges(ids, labels, unit_rows(frame["vector"]), LIST_SIZE, min_cosine)
+        return pd.DataFrame(dict(zip(("src", "dst", "cosine", "tie"), found)))
 
-    coded = vectors.mapInPandas(leaves, "vec_id long, dim int, vector array<float>, leaves array<long>")
-    placed = coded.select("vec_id", "dim", "vector", F.posexplode("leaves").alias("tree", "leaf"))
+    coded = vectors.mapInPandas(leaves, "vec_id long, dim int, vector array<float>, label long, leaves array<long>")
+    placed = coded.select("vec_id", "dim", "vector", "label", F.posexplode("leaves").alias("tree", "leaf"))
     sizes = placed.groupBy("dim", "tree", "leaf").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
     split = placed.join(small_side(sizes.where("blocks > 1")), ["dim", "tree", "leaf"], "left")
     block = F.pmod(F.xxhash64("vec_id", "tree", F.lit(seed)), F.coalesce("blocks", F.lit(1)))
@@ -92,14 +121,13 @@ def _tree_edges(vectors: DataFrame, leaf_bits: int, seed: int, least: float) ->
 
 
 def _shortlist(edges: DataFrame) -> DataFrame:
-    """Each vector's closest ``LIST_SIZE`` neighbours, and its smallest one."""
-    ordered = Window.partitionBy("src").orderBy(F.desc("cosine"), "dst")
-    smallest = F.min("dst").over(Window.partitionBy("src"))
-    ranked = edges.distinct().withColumns({"place": F.row_number().over(ordered), "smallest": smallest})
-    return ranked.where(f"place <= {LIST_SIZE} OR dst = smallest").select("src", "dst", "cosine")
+    """Each vector's closest ``LIST_SIZE`` neighbours, and all ties."""
+    ordered = Window.partitionBy("src", "tie").orderBy(F.desc("cosine"), "dst")
+    ranked = edges.distinct().withColumn("place", F.row_number().over(ordered))
+    return ranked.where(F.col("tie") | (F.col("place") <= LIST_SIZE)).select("src", "dst", "cosine", "tie")
 
 
-def _neighbour_join(vectors: DataFrame, graph: DataFrame, least: float) -> DataFrame:
+def _neighbour_join(vectors: DataFrame, graph: DataFrame, min_cosine: float) -> DataFrame:
     """Edges among the neighbours of each vector.
 
     A vector is met by those on its list and by at most ``BLOCK_SIZE`` at once of
@@ -109,37 +137,46 @@ def _neighbour_join(vectors: DataFrame, graph: DataFrame, least: float) -> DataF
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = []
-            for ids, rows in zip(frame["ids"], frame["vectors"]):
-                found.append(_best_edges(ids, unit_rows(pd.Series(list(rows))), least, 3))
-            parts = [np.concatenate(p) for p in zip(*found)] if found else [[], [], []]
-            yield pd.DataFrame(dict(zip(("src", "dst", "cosine"), parts))).astype({"src": "int64", "dst": "int64"})
+            for ids, labels, rows in zip(frame["ids"], frame["labels"], frame["vectors"]):
+                found.append(_best_edges(ids, labels, unit_rows(pd.Series(list(rows))), 3, min_cosine))
+            parts = [np.concatenate(p) for p in zip(*found)] if found else [[], [], [], []]
+            kinds = {"src": "int64", "dst": "int64", "tie": "bool"}
+            yield pd.DataFrame(dict(zip(("src", "dst", "cosine", "tie"), parts))).astype(kinds)
 
+    graph = graph.where("NOT tie")
     met = graph.select(F.col("src").alias("at"), F.col("dst").alias("vec_id"), F.lit(-1).cast("long").alias("part"))
     listed = graph.select(F.col("dst").alias("at"), F.col("src").alias("vec_id"), F.pmod(F.xxhash64("src"), F.lit(1 << 20)).alias("part"))
     crowd = graph.groupBy(F.col("dst").alias("at")).agg(F.ceil(F.count("*") / (4 * LIST_SIZE)).alias("parts"))
     listed = listed.join(crowd, "at").select("at", "vec_id", (F.col("part") % F.col("parts")).alias("part"))
     around = met.union(listed).distinct().join(vectors, "vec_id")
-    groups = around.groupBy("at", "part", "dim").agg(F.collect_list("vec_id").alias("ids"), F.collect_list("vector").alias("vectors"))
-    return groups.where(F.size("ids") > 1).select("ids", "vectors").mapInPandas(compare, EDGE)
+    groups = around.groupBy("at", "part", "dim").agg(
+        F.collect_list("vec_id").alias("ids"), F.collect_list("label").alias("labels"), F.collect_list("vector").alias("vectors")
+    )
+    return groups.where(F.size("ids") > 1).select("ids", "labels", "vectors").mapInPandas(compare, EDGE)
 
 
-def neighbour_graph(vectors: DataFrame, graph: DataFrame | None, seed: int, min_cosine: float) -> DataFrame:
-    """Neighbour lists after growing new trees and refining until links stop appearing.
+def _merged(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``graph`` with one tie for each vector of a component, and the components."""
+    members = materialise(connected_components(graph.where("tie")))
+    ties = members.where("node != component").select("node", "component", F.lit(0.0), F.lit(True))
+    return graph.where("NOT tie").union(ties), members
 
-    Edges count from the cosine that two steps of ``min_cosine`` guarantee; weaker
-    ones cannot lead from one link to the next.
-    """
-    least = 2 * min_cosine**2 - 1
+
+def neighbour_graph(
+    vectors: DataFrame, graph: DataFrame | None, members: DataFrame | None, seed: int, min_cosine: float
+) -> tuple[DataFrame, DataFrame]:
+    """Neighbour lists with ties, and components (``node``, ``component``), after growing
+    new trees and refining until links stop appearing."""
     leaf_bits = max(1, int(np.ceil(np.log2(max(1, vectors.count()) / LEAF_SIZE))))
-    edges = _tree_edges(vectors, leaf_bits, seed, least)
-    graph = materialise(_shortlist(edges if graph is None else edges.union(graph)))
+    edges = _tree_edges(labelled(vectors, members), leaf_bits, seed, min_cosine)
+    graph, members = _merged(materialise(_shortlist(edges if graph is None else edges.union(graph))))
     links = -1.0
     while True:
         total = graph.agg(F.sum("cosine")).first()[0] or 0.0
         if total <= links * 1.001:
-            return graph
+            return _merged(graph)
         links = total
-        graph = materialise(_shortlist(graph.union(_neighbour_join(vectors, graph, least))))
+        graph = materialise(_shortlist(graph.union(_neighbour_join(labelled(vectors, members), graph, min_cosine))))
 
 
 def enlarged_lists(vectors: DataFrame, members: DataFrame, min_cosine: float) -> DataFrame:
@@ -202,10 +239,9 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, min_rec
     rows without vec_id link with nothing.  Of rows that repeat a vec_id one is
     compared, and all get its result.  Vectors of different lengths are not linked.
     """
-    usable, graph = materialise(comparable(vectors)), None
+    usable, graph, members = materialise(comparable(vectors)), None, None
     for seed in count():
-        graph = neighbour_graph(usable, graph, seed, min_cosine)
-        members = materialise(connected_components(graph.where(F.col("cosine") >= min_cosine)))
+        graph, members = neighbour_graph(usable, graph, members, seed, min_cosine)
         lists = materialise(enlarged_lists(usable, members, min_cosine))
         if audit(usable, lists, min_cosine) >= min_recall:
             break

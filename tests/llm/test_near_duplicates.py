@@ -93,5 +93,15 @@ def test_vector_links_equal_brute_force(frame):
     assert found[None].n_links == 0
 
 
+def test_dense_groups_are_linked_with_each_other(frame):
+    # Two groups of 20 copies at a cosine of 0.96, and a vector of smaller id at 0.86 to both.
+    height = (0.86 - 0.86 * 0.96) / 0.28
+    first, second, weak = [1.0, 0.0, 0.0], [0.96, 0.28, 0.0], [0.86, height, (1 - 0.86**2 - height**2) ** 0.5]
+    rows = [(0, weak)] + [(i, first if i % 2 else second) for i in range(1, 41)]
+    found = vector_neighbours.near_duplicate_vectors(frame(rows, "vec_id long, embedding array<float>")).collect()
+    expected = [(0, 0, 0, True)] + [(i, 39, 1, i == 1) for i in range(1, 41)]
+    assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == expected
+
+
 def test_no_vectors(frame):
     assert vector_neighbours.near_duplicate_vectors(frame([], "vec_id long, embedding array<float>")).count() == 0
