@@ -23,12 +23,18 @@ from lexitrace.llm.components import connected_components, materialise
 from lexitrace.llm.sampling import bounded_sample
 from lexitrace.operators.joins import small_side
 
-TREES = 12
+MIN_TREES = 12
+# Share of pairs without other neighbours that must meet in a leaf of some tree.
+PAIR_RECALL = 0.99
 LEAF_SIZE = 256
 # Vectors that are compared at once, at most; larger leaves and components are split.
 BLOCK_SIZE = 1000
 LIST_SIZE = 12
+# The audit's sample grows from the first size until it has enough vectors with links,
+# at most to the last size.
 AUDIT_VECTORS = 500
+AUDIT_LINKED = 200
+MAX_AUDIT_VECTORS = 8000
 MIN_RECALL = 0.98
 
 # A tie says that two vectors are in one component; it has no cosine of its own.
@@ -95,14 +101,24 @@ def labelled(vectors: DataFrame, members: DataFrame | None) -> DataFrame:
     return vectors.join(known, "vec_id", "left").withColumn("label", F.coalesce("component", "vec_id")).drop("component")
 
 
+def trees_needed(leaf_bits: int, min_cosine: float) -> int:
+    """Trees in which a pair at ``min_cosine`` shares a leaf with a chance of ``PAIR_RECALL``.
+
+    A random plane separates two vectors with a chance of their angle over pi.
+    """
+    together = min((1 - np.arccos(min_cosine) / np.pi) ** leaf_bits, 0.999)
+    return max(MIN_TREES, int(np.ceil(np.log(1 - PAIR_RECALL) / np.log1p(-together))))
+
+
 def _tree_edges(vectors: DataFrame, leaf_bits: int, seed: int, min_cosine: float) -> DataFrame:
     """Edges between close vectors that share a leaf of a random-projection tree."""
+    trees = trees_needed(leaf_bits, min_cosine)
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for dim, rows in frame.groupby("dim"):
-                planes = np.random.default_rng([seed, dim]).standard_normal((dim, TREES * leaf_bits))
-                bits = (unit_rows(rows["vector"]) @ planes > 0).reshape(len(rows), TREES, leaf_bits)
+                planes = np.random.default_rng([seed, dim]).standard_normal((dim, trees * leaf_bits))
+                bits = (unit_rows(rows["vector"]) @ planes > 0).reshape(len(rows), trees, leaf_bits)
                 codes = bits @ (1 << np.arange(leaf_bits, dtype=np.int64))
                 yield pd.DataFrame({"vec_id": rows["vec_id"], "dim": dim, "vector": rows["vector"], "label": rows["label"], "leaves": list(codes)})
 
@@ -210,22 +226,41 @@ def enlarged_lists(vectors: DataFrame, members: DataFrame, min_cosine: float) ->
     return counted.groupBy("vec_id").agg((F.sum("n") - 1).alias("n_links"))
 
 
-def audit(vectors: DataFrame, found: DataFrame, min_cosine: float, sample_size: int = AUDIT_VECTORS) -> float:
-    """Share of the true links of a sample of vectors that ``found`` (``vec_id``, ``n_links``) has."""
-    sample = bounded_sample(vectors, sample_size, F.col("vec_id"), F.lit(3)).toPandas()
+def _count_links(vectors: DataFrame, sample: pd.DataFrame, min_cosine: float) -> DataFrame:
+    """``vec_id``, ``n``: links of each vector of ``sample`` that has any, by comparing it with all."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for dim, rows in frame.groupby("dim"):
-                asked = sample[sample["dim"] == dim]
-                if len(asked):
-                    close = unit_rows(asked["vector"]) @ unit_rows(rows["vector"]).T >= min_cosine
-                    yield pd.DataFrame({"vec_id": asked["vec_id"], "n": close.sum(axis=1)})
+                asked, units = sample[sample["dim"] == dim], unit_rows(rows["vector"])
+                for at in range(0, len(asked), AUDIT_VECTORS):
+                    part = asked.iloc[at : at + AUDIT_VECTORS]
+                    close = unit_rows(part["vector"]) @ units.T >= min_cosine
+                    yield pd.DataFrame({"vec_id": part["vec_id"], "n": close.sum(axis=1)})
+
+    return vectors.mapInPandas(compare, "vec_id long, n long").groupBy("vec_id").agg((F.sum("n") - 1).alias("n")).where("n > 0")
+
+
+def true_links(vectors: DataFrame, min_cosine: float) -> DataFrame:
+    """``vec_id``, ``n``: links of a sample of vectors that have links.
+
+    Where links are so rare that the largest sample has few, the number of trees
+    alone vouches for their recall.
+    """
+    size, rows = AUDIT_VECTORS, vectors.count()
+    while True:
+        sample = bounded_sample(vectors, size, F.col("vec_id"), F.lit(3)).toPandas()
+        linked = materialise(_count_links(vectors, sample, min_cosine))
+        if size >= min(rows, MAX_AUDIT_VECTORS) or linked.count() >= AUDIT_LINKED:
+            return linked
+        size *= 4
+
 
-    true = vectors.mapInPandas(compare, "vec_id long, n long").groupBy("vec_id").agg((F.sum("n") - 1).alias("n"))
-    seen = F.least("n", F.coalesce("n_links", F.lit(0)))
-    have, want = true.join(found, "vec_id", "left").agg(F.sum(seen), F.sum("n")).first()
-    return have / want if want else 1.0
+def audit(true: DataFrame, found: DataFrame) -> float:
+    """Mean share of its ``true`` links (``vec_id``, ``n``) that a vector has in ``found`` (``vec_id``, ``n_links``)."""
+    share = F.least("n", F.coalesce("n_links", F.lit(0))) / F.col("n")
+    recall = true.join(found, "vec_id", "left").agg(F.avg(share)).first()[0]
+    return 1.0 if recall is None else recall
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, min_recall: float = MIN_RECALL) -> DataFrame:
@@ -240,10 +275,11 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, min_rec
     compared, and all get its result.  Vectors of different lengths are not linked.
     """
     usable, graph, members = materialise(comparable(vectors)), None, None
+    true = true_links(usable, min_cosine)
     for seed in count():
         graph, members = neighbour_graph(usable, graph, members, seed, min_cosine)
         lists = materialise(enlarged_lists(usable, members, min_cosine))
-        if audit(usable, lists, min_cosine) >= min_recall:
+        if audit(true, lists) >= min_recall:
             break
     result = members.join(lists, members.node == lists.vec_id).select("node", "component", "n_links")
     component = F.coalesce("component", "vec_id")

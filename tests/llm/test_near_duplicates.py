@@ -103,5 +103,23 @@ def test_dense_groups_are_linked_with_each_other(frame):
     assert sorted((r.vec_id, r.n_links, r.component_id, r.kept) for r in found) == expected
 
 
+def test_isolated_pairs_meet_in_tables_of_any_size():
+    for leaf_bits in (1, 7, 16, 19, 25):
+        together = (1 - np.arccos(0.95) / np.pi) ** leaf_bits
+        assert 1 - (1 - together) ** vector_neighbours.trees_needed(leaf_bits, 0.95) >= 0.99
+
+
+def test_audit_counts_every_linked_vector_once(frame):
+    # One pair and one group of 30 among 3000 vectors without links.
+    rng = np.random.default_rng(4)
+    vectors = rng.standard_normal((3032, 32))
+    vectors[1], vectors[3002:] = vectors[0], vectors[2]
+    table = frame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    true = vector_neighbours.true_links(vector_neighbours.comparable(table), 0.95)
+    assert {r.vec_id: r.n for r in true.collect()} == {0: 1, 1: 1} | {i: 30 for i in (2, *range(3002, 3032))}
+    found = frame([(i, 30) for i in (2, *range(3002, 3032))], "vec_id long, n_links long")
+    assert abs(vector_neighbours.audit(true, found) - 31 / 33) < 1e-9
+
+
 def test_no_vectors(frame):
     assert vector_neighbours.near_duplicate_vectors(frame([], "vec_id long, embedding array<float>")).count() == 0
