@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitrace.llm.sampling import bounded_sample
-from lexitrace.llm.text_measures import SYMBOLS, duplicate_lines, matching_chars, with_word_measures, words
+from lexitrace.llm.text_measures import SYMBOLS, duplicate_lines, matching_chars, repeated_line_chars, with_word_measures, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -29,7 +29,8 @@ def standard_rules() -> dict[str, Column]:
     return {
         "symbols": F.col("n_symbols") > 0.1 * n,
         "word_length": ~F.col("word_chars").between(2.5 * n, 15 * n),
-        "repeated_lines": F.col("n_dup_lines") * 10 > 3 * (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1),
+        # By characters: a short line that returns says little about a long text.
+        "repeated_lines": (F.col("n_dup_lines") > 0) & (repeated_line_chars(text) > 0.3 * F.length(text)),
         "shouting": matching_chars(text, r"\p{Lu}") > 0.3 * letters,
         "exclamations": matching_chars(text, "!") > 0.2 * n,
         "few_letters": letters < 0.7 * F.col("word_chars"),

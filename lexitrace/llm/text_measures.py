@@ -28,6 +28,12 @@ def duplicate_lines(text: Column) -> Column:
     return F.coalesce(repeated, F.lit(0)).cast("long")
 
 
+def repeated_line_chars(text: Column) -> Column:
+    """Characters in lines that equal an earlier line."""
+    lines = F.split(text, "\n")
+    return F.length(F.array_join(lines, "")) - F.length(F.array_join(F.array_distinct(lines), ""))
+
+
 def _covered_words(ordered: Column, span: Column) -> Column:
     """Words covered by repeated windows.
 

@@ -53,6 +53,22 @@ def test_rules_keep_prose_and_any_order_gives_the_same_verdict(frame):
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def plain_word(i):
+    return "".join(chr(97 + i // 26**k % 26) for k in range(3))
+
+
+def failed_rules(docs):
+    measured = quality_rules.base_measures(docs.select("doc_id", "text"))
+    rules = quality_rules.standard_rules()
+    return {r.doc_id: {name for name in rules if r[name]} for r in measured.select("doc_id", *[c.alias(n) for n, c in rules.items()]).collect()}
+
+
+def test_a_short_line_that_returns_does_not_reject_a_document(frame):
+    text = " ".join(map(plain_word, range(80)))
+    rows = [(1, f"Our title\n{text}\nOur title", None, None, 0), (2, f"{text}\n{text}\nOur title", None, None, 0)]
+    assert failed_rules(frame(rows, DOCS)) == {1: set(), 2: {"repeated_lines"}}
+
+
 def test_toxicity_finds_the_sentence(frame):
     rng = random.Random(4)
     sentence = lambda: " ".join("".join(rng.choices("aeioursn", k=6)) for _ in range(8))
