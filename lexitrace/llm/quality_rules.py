@@ -34,7 +34,8 @@ def standard_rules() -> dict[str, Column]:
         "shouting": matching_chars(text, r"\p{Lu}") > 0.3 * letters,
         "exclamations": matching_chars(text, "!") > 0.2 * n,
         "few_letters": letters < 0.7 * F.col("word_chars"),
-        "few_distinct_words": F.size(F.array_distinct(words(text))) < 0.1 * n,
+        # The vocabulary of any long text grows about as the square root of its length.
+        "few_distinct_words": F.size(F.array_distinct(words(text))) < F.least(0.1 * n, 10 * F.sqrt(n)),
     }
 
 

@@ -69,6 +69,12 @@ def test_a_short_line_that_returns_does_not_reject_a_document(frame):
     assert failed_rules(frame(rows, DOCS)) == {1: set(), 2: {"repeated_lines"}}
 
 
+def test_long_documents_may_repeat_their_words(frame):
+    text = lambda distinct: " ".join(plain_word(i % distinct) for i in range(40_000))
+    rows = [(1, text(3000), None, None, 0), (2, text(1000), None, None, 0)]
+    assert failed_rules(frame(rows, DOCS)) == {1: set(), 2: {"few_distinct_words"}}
+
+
 def test_toxicity_finds_the_sentence(frame):
     rng = random.Random(4)
     sentence = lambda: " ".join("".join(rng.choices("aeioursn", k=6)) for _ in range(8))
