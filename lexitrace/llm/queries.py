@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitrace.llm import (
+    manifest,
     mixing,
     piece_coding,
     quality_rules,
@@ -99,3 +100,23 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = piece_coding.encode_documents(table(spark, data_dir, "documents"), piece_model_file())
     text = piece_coding.decoded(F.col("tokens"), piece_model_file())
     return coded.select("doc_id", F.size("tokens").alias("n_tokens"), F.length(text).alias("decoded_chars"), "tokens")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document, tried on a copy in which every seventh or so has a wrong length."""
+    docs = table(spark, data_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    claimed_chars = F.when(altered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    digest = manifest.row_digest(["doc_id", "source", "lang", "n_chars", "text"])
+    claimed = manifest.row_digest(["doc_id", "source", "lang", claimed_chars, "text"])
+    proven = manifest.manifest(docs, "lang", "doc_id", digest, claimed)
+    folded = proven.withColumn("folded_root", manifest.fold(F.col("claimed"), F.col("steps")))
+    return folded.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("steps")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
