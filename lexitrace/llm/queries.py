@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitrace.llm import (
+    fingerprints,
     manifest,
     mixing,
     piece_coding,
@@ -120,3 +121,17 @@ def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, tried on an edit of its text and on the next document."""
+    spliced = fingerprints.splice_with_next(table(spark, data_dir, "documents"))
+    return spliced.select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(F.col("spliced").cast("binary"), 256).alias("edited_sha256"),
+        F.lower(F.hex("fingerprint")).alias("fingerprint"),
+        F.lower(F.hex("spliced_fingerprint")).alias("edited_fingerprint"),
+        fingerprints.likeness("fingerprint", "spliced_fingerprint").alias("near_edited"),
+        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
