@@ -16,6 +16,7 @@ from lexitrace.llm import (
     rule_ensemble,
     simhash,
     site_style,
+    token_alignment,
     toxicity,
     vector_neighbours,
     warc,
@@ -91,9 +92,14 @@ def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_neighbours.near_duplicate_vectors(table(spark, data_dir, "embeddings"), min_cosine=0.95)
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model_file() -> str:
-    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    """The SentencePiece model."""
+    return tokenizer_file("piece_bpe_32k.model")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +141,29 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.likeness("fingerprint", "spliced_fingerprint").alias("near_edited"),
         fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    docs = table(spark, data_dir, "documents")
+    aligned = token_alignment.stored(token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), piece_model_file()))
+
+    def ids(group: Column, side: str) -> Column:
+        return F.array_join(group[side].cast("array<string>"), ",")
+
+    def tokens(side: str) -> Column:
+        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
+
+    listed = F.array_join(F.transform("groups", lambda group: F.concat(ids(group, "a"), F.lit("|"), ids(group, "b"))), ";")
+    n_groups = F.size("groups").cast("long")
+    described = aligned.select(
+        "row",
+        "doc_id",
+        tokens("a").alias("n_a"),
+        tokens("b").alias("n_b"),
+        n_groups.alias("n_groups"),
+        n_groups.alias("n_links"),
+        F.when(n_groups > 0, F.sha2(listed.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+    )
+    weighed = described.join(token_alignment.link_counts(aligned), "row", "left").fillna(0, ["n_best", "count_sum"])
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
