@@ -146,24 +146,19 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual their links are."""
     docs = table(spark, data_dir, "documents")
-    aligned = token_alignment.stored(token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), piece_model_file()))
-
-    def ids(group: Column, side: str) -> Column:
-        return F.array_join(group[side].cast("array<string>"), ",")
-
-    def tokens(side: str) -> Column:
-        return F.aggregate("groups", F.lit(0).cast("long"), lambda n, group: n + F.size(group[side]))
-
-    listed = F.array_join(F.transform("groups", lambda group: F.concat(ids(group, "a"), F.lit("|"), ids(group, "b"))), ";")
-    n_groups = F.size("groups").cast("long")
-    described = aligned.select(
-        "row",
-        "doc_id",
-        tokens("a").alias("n_a"),
-        tokens("b").alias("n_b"),
-        n_groups.alias("n_groups"),
-        n_groups.alias("n_links"),
-        F.when(n_groups > 0, F.sha2(listed.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+    aligned = token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), piece_model_file())
+    n_groups = F.size("cuts_a").cast("long")
+    groups = token_alignment.listed_groups("a", "b", "cuts_a", "cuts_b")
+    described = token_alignment.stored(
+        aligned.select(
+            "doc_id",
+            F.size("a").cast("long").alias("n_a"),
+            F.size("b").cast("long").alias("n_b"),
+            n_groups.alias("n_groups"),
+            n_groups.alias("n_links"),
+            F.when(n_groups > 0, F.sha2(groups.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
+            "links",
+        )
     )
-    weighed = described.join(token_alignment.link_counts(aligned), "row", "left").fillna(0, ["n_best", "count_sum"])
+    weighed = described.join(token_alignment.link_counts(described), "row", "left").fillna(0, ["n_best", "count_sum"])
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -13,11 +13,12 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -35,26 +36,36 @@ LONG_GAP = re.compile(r"\s{10000}")
 # Pairs that make up at least this part of all links go to every task; there cannot be more of them.
 COMMON_PAIRS = 200_000
 
+# Texts whose tokens a task holds together.
+TEXTS_AT_ONCE = 500
+
 PAIR = ["a", "b"]
+COLUMNS = ["doc_id", "a", "b", "cuts_a", "cuts_b", "links"]
 
 
 class ByteLevelTokenizer:
     """A byte-level BPE model of the tokenizers library; a text begins with a space."""
 
     def __init__(self, content: bytes) -> None:
-        self.library = tokenizers.Tokenizer.from_str(content.decode())
-        self.library.encode_special_tokens = True
+        self.content = content
         # Printable bytes stand for themselves, the others for the characters from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        special = {token["content"] for token in json.loads(content)["added_tokens"]}
-        ranks = {bytes(byte[c] for c in token): i for token, i in self.library.get_vocab().items() if token not in special}
+        model = json.loads(content)
+        special = {token["content"] for token in model["added_tokens"]}
+        ranks = {bytes(byte[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         self.fast = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.pieces = [b""] * (max(ranks.values()) + 1)
         for piece, i in ranks.items():
             self.pieces[i] = piece
 
+    @cached_property
+    def library(self) -> tokenizers.Tokenizer:
+        library = tokenizers.Tokenizer.from_str(self.content.decode())
+        library.encode_special_tokens = True
+        return library
+
     def encode(self, text: str) -> list[int]:
         if LONG_GAP.search(text):
             return self.library.encode(" " + text, add_special_tokens=False).ids
@@ -110,44 +121,71 @@ def _aligned_ids(text: str | None, a, b) -> tuple[list[int], list[int]]:
     return ids if whole else ([], [])
 
 
-def _lists(ends: Iterable[np.ndarray], values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], *ends]).astype(np.int32)), values)
+def _lists(sizes: Sequence[int], values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
+
+
+def _aligned_batch(ids: pa.Array, texts: pa.Array, a, b, sizes_a: np.ndarray, sizes_b: np.ndarray) -> pa.RecordBatch:
+    columns = [[], [], [], [], [], [], []]
+    for text in texts:
+        ids_a, ids_b = (np.array(i, np.int32) for i in _aligned_ids(text.as_py(), a, b))
+        ends_a, ends_b = common_ends(np.cumsum(sizes_a[ids_a]), np.cumsum(sizes_b[ids_b]))
+        pairs, counts = np.unique(ids_a[ends_a].astype(np.int64) << 32 | ids_b[ends_b], return_counts=True)
+        row = (ids_a, ids_b, ends_a + 1, ends_b + 1, pairs >> 32, pairs & 0xFFFFFFFF, counts)
+        for column, values in zip(columns, row):
+            column.append(values.astype(np.int32))
+    flat = [pa.array(np.concatenate(column)) for column in columns]
+    sizes = [list(map(len, column)) for column in columns]
+    links = _lists(sizes[4], pa.StructArray.from_arrays(flat[4:], ["a", "b", "n"]))
+    return pa.RecordBatch.from_arrays([ids, *map(_lists, sizes[:4], flat[:4]), links], COLUMNS)
 
 
 def align_documents(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
-    """``doc_id`` and ``groups`` of every row of ``docs`` (``doc_id``, ``text``).
-
-    A group holds the ids ``a`` and ``b`` of the tokens that cover the same bytes; joined,
-    the groups give both encodings of a space and the text.  Their last tokens end
-    together.  A null or empty text has no groups, nor has one that a tokenizer does not
-    give back byte by byte.  The files are byte-level BPE models (``.json``) or
-    SentencePiece models (``.model``); they are read where this is called.  Other columns
-    of ``docs`` are not read.
+    """The encodings of every row of ``docs`` (``doc_id``, ``text``) and where they meet.
+
+    Returns ``doc_id``; the token ids ``a`` and ``b`` of a space and the text; the ranks
+    ``cuts_a`` and ``cuts_b`` after which both end at the same byte, so that tokens between
+    neighbouring cuts cover the same bytes; and ``links``, each pair of ids that end
+    together with how often (``n``) they do.  A null or empty text has no tokens, nor has
+    one that a tokenizer does not give back byte by byte.
+
+    The files are byte-level BPE models (``.json``) or SentencePiece models (``.model``);
+    they are read where this is called.  Other columns of ``docs`` are not read.
     """
     models = []
     for file in (file_a, file_b):
         with open(file, "rb") as stream:
             models.append((os.path.splitext(file)[1], stream.read()))
 
-    @F.arrow_udf("array<struct<a: array<int>, b: array<int>>>")
-    def groups(texts: pa.Array) -> pa.Array:
-        tokenizer_a, tokenizer_b = (load_tokenizer(*m) for m in models)
-        sizes_a, sizes_b = (np.fromiter(map(len, t.pieces), np.int64) for t in (tokenizer_a, tokenizer_b))
-        ids_a, ids_b, ends_a, ends_b, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], [], [], []
-        n_a = n_b = 0
-        for text in texts:
-            a, b = (np.array(ids, np.int32) for ids in _aligned_ids(text.as_py(), tokenizer_a, tokenizer_b))
-            at_a, at_b = common_ends(np.cumsum(sizes_a[a]), np.cumsum(sizes_b[b]))
-            ids_a.append(a)
-            ids_b.append(b)
-            ends_a.append(n_a + at_a + 1)
-            ends_b.append(n_b + at_b + 1)
-            counts.append(len(at_a))
-            n_a, n_b = n_a + len(a), n_b + len(b)
-        sides = [_lists(ends_a, pa.array(np.concatenate(ids_a))), _lists(ends_b, pa.array(np.concatenate(ids_b)))]
-        return _lists([np.cumsum(counts)], pa.StructArray.from_arrays(sides, PAIR))
-
-    return docs.select("doc_id", groups("text").alias("groups"))
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a, b = (load_tokenizer(*m) for m in models)
+        sizes = [np.fromiter(map(len, t.pieces), np.int64) for t in (a, b)]
+        for batch in batches:
+            # Tokens take more memory than their text, so few texts at a time are held.
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                yield _aligned_batch(part["doc_id"], part["text"], a, b, *sizes)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    lists = "a array<int>, b array<int>, cuts_a array<int>, cuts_b array<int>, links array<struct<a: int, b: int, n: int>>"
+    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {lists}")
+
+
+def listed_groups(a: Column | str, b: Column | str, cuts_a: Column | str, cuts_b: Column | str) -> Column:
+    """The groups of an alignment as text like ``a1,a2|b1;a3|b2,b3``, with decimal ids."""
+
+    @F.arrow_udf("string")
+    def listed(a: pa.Array, b: pa.Array, cuts_a: pa.Array, cuts_b: pa.Array) -> pa.Array:
+        sides = []
+        for ids, cuts in ((a, cuts_a), (b, cuts_b)):
+            # Cuts count from the start of their text; here all texts of a batch are joined.
+            before = np.repeat(np.concatenate([[0], np.cumsum(ids.value_lengths())])[:-1], cuts.value_lengths())
+            ends = np.concatenate([[0], cuts.flatten().to_numpy() + before])
+            groups = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids.flatten().cast("string"))
+            sides.append(pc.binary_join(groups, ","))
+        return pc.binary_join(_lists(cuts_a.value_lengths(), pc.binary_join_element_wise(*sides, "|")), ";")
+
+    return listed(a, b, cuts_a, cuts_b)
 
 
 def stored(aligned: DataFrame) -> DataFrame:
@@ -157,25 +195,23 @@ def stored(aligned: DataFrame) -> DataFrame:
     return aligned.sparkSession.read.parquet(folder)
 
 
-def links(groups: Column) -> Column:
-    """The token ids ``a`` and ``b`` that end together, one pair a group."""
-    return F.transform(groups, lambda g: F.struct(*[F.element_at(g[side], -1).alias(side) for side in PAIR]))
-
-
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """How strongly the tokens of each ``row`` are linked over all rows of ``aligned``.
+    """How usual the links of each ``row`` are among those of all rows (``row``, ``links``).
 
     The count of a pair of ids is the number of links between them in all rows.  Returns,
-    for rows with groups, ``row``, ``n_best`` (links whose count is the highest of their
+    for rows with links, ``row``, ``n_best`` (links whose count is the highest of their
     ``b``) and ``count_sum`` (the counts of all links).
     """
-    linked = aligned.select("row", F.explode(links(F.col("groups"))).alias("pair")).select("row", "pair.*")
-    counted = linked.groupBy(PAIR).agg(F.count("*").alias("n"))
-    best = F.col("n") == F.max("n").over(Window.partitionBy("b"))
+    linked = aligned.select("row", F.explode("links").alias("link")).select("row", "link.*")
+    counted = linked.groupBy(PAIR).agg(F.sum("n").alias("count"))
+    best = F.col("count") == F.max("count").over(Window.partitionBy("b"))
     pairs = materialise(counted.withColumn("best", best.cast("long")))
-    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = F.broadcast(pairs.where(F.col("n") * COMMON_PAIRS >= total))
+    total = pairs.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    is_common = F.col("count") * COMMON_PAIRS >= total
+    common = F.broadcast(pairs.where(is_common))
     # Any other pair is too rare for its rows to fill a task.
-    rare = linked.join(common, PAIR, "left_anti").join(pairs.where(F.col("n") * COMMON_PAIRS < total), PAIR)
-    weighed = linked.join(common, PAIR).select("row", "n", "best").unionByName(rare.select("row", "n", "best"))
-    return weighed.groupBy("row").agg(F.sum("best").alias("n_best"), F.sum("n").alias("count_sum"))
+    rare = linked.join(common, PAIR, "left_anti").join(pairs.where(~is_common), PAIR)
+    weighed = linked.join(common, PAIR).select("row", "n", "count", "best").unionByName(rare.select("row", "n", "count", "best"))
+    return weighed.groupBy("row").agg(
+        F.sum(F.col("n") * F.col("best")).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum")
+    )

@@ -28,9 +28,10 @@ def test_groups_and_counts_equal_a_plain_alignment(frame):
     texts = TEXTS + [" ".join(rng.choices("lantern harbour quill über tokenization it's 42".split(), k=30)) for _ in range(20)]
     files = tokenizer_file("byte_bpe_50k.json"), piece_model_file()
     a, b = (token_alignment.load_tokenizer(f[f.rindex(".") :], open(f, "rb").read()) for f in files)
-    docs = frame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, groups string")
-    aligned = token_alignment.stored(token_alignment.align_documents(docs, *files))
-    groups = {r.doc_id: r.groups for r in aligned.collect()}
+    docs = frame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, links string")
+    found = token_alignment.align_documents(docs, *files)
+    aligned = token_alignment.stored(found.withColumn("listed", token_alignment.listed_groups("a", "b", "cuts_a", "cuts_b")))
+    rows = {r.doc_id: r for r in aligned.collect()}
     links = {}
     for i, text in enumerate(texts):
         spans = []
@@ -42,17 +43,20 @@ def test_groups_and_counts_equal_a_plain_alignment(frame):
                 ends[at] = token
             spans.append(ends)
         links[i] = [(spans[0][end], spans[1][end]) for end in spans[0] if end in spans[1]]
-        assert [(g.a[-1], g.b[-1]) for g in groups[i]] == links[i]
-        for side, ends in enumerate(spans):
-            assert [t for g in groups[i] for t in g[side]] == list(ends.values())
-        for g in groups[i]:
-            assert b"".join(a.pieces[t] for t in g.a) == b"".join(b.pieces[t] for t in g.b)
+        r = rows[i]
+        assert (r.a, r.b) == tuple(list(ends.values()) for ends in spans)
+        assert Counter({(k.a, k.b): k.n for k in r.links}) == Counter(links[i])
+        groups = []
+        for lo_a, hi_a, lo_b, hi_b in zip([0, *r.cuts_a], r.cuts_a, [0, *r.cuts_b], r.cuts_b):
+            assert b"".join(a.pieces[t] for t in r.a[lo_a:hi_a]) == b"".join(b.pieces[t] for t in r.b[lo_b:hi_b])
+            groups.append(",".join(map(str, r.a[lo_a:hi_a])) + "|" + ",".join(map(str, r.b[lo_b:hi_b])))
+        assert r.listed == ";".join(groups) and len(groups) == len(links[i])
     counts = Counter(pair for pairs in links.values() for pair in pairs)
     best = {b_id: max(n for (_, other), n in counts.items() if other == b_id) for _, b_id in counts}
-    rows = {r.row: r.doc_id for r in aligned.select("row", "doc_id").collect()}
+    ids = {r.row: i for i, r in rows.items()}
     for common in (token_alignment.COMMON_PAIRS, 20):
         token_alignment.COMMON_PAIRS, usual = common, token_alignment.COMMON_PAIRS
-        found = {rows[r.row]: (r.n_best, r.count_sum) for r in token_alignment.link_counts(aligned).collect()}
+        found = {ids[r.row]: (r.n_best, r.count_sum) for r in token_alignment.link_counts(aligned).collect()}
         token_alignment.COMMON_PAIRS = usual
         assert found == {i: (sum(counts[p] == best[p[1]] for p in pairs), sum(counts[p] for p in pairs)) for i, pairs in links.items() if pairs}
 
