@@ -10,19 +10,22 @@ values agree in them by chance, which the comparison takes off again.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexitrace.operators.running import positions
 
 SHINGLE_WORDS = 5
 BIN_BITS = 9
 BINS = 1 << BIN_BITS
 BITS = 4  # must divide 8
 HASH_SEED = 42
+# Bins that an empty bin asks for a value at once.
+ATTEMPTS = 16
 # Odd constant of 64-bit multiplicative hashing: 2 ** 64 over the golden ratio.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,6 +43,13 @@ def shingle_hashes(text: bytes, words: int = SHINGLE_WORDS) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(b" ".join(found[i : i + words]), HASH_SEED) for i in range(count)), "<u8", count)
 
 
+@lru_cache(64)
+def lenders(block: int) -> np.ndarray:
+    """The bins that each bin asks in a block of attempts, one row a bin."""
+    attempts = block * ATTEMPTS + np.arange(1, ATTEMPTS + 1, dtype="<u8")
+    return (mixed(np.arange(BINS, dtype="<u8")[:, None] + attempts * np.uint64(BINS)) >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+
+
 def densified(hashes: np.ndarray) -> np.ndarray:
     """Least hash of each bin; empty bins borrow from filled ones.  ``hashes`` is not empty."""
     ordered = np.sort(hashes)
@@ -47,13 +57,13 @@ def densified(hashes: np.ndarray) -> np.ndarray:
     first = np.flatnonzero(np.diff(bins, prepend=-1))
     values, filled = np.zeros(BINS, "<u8"), np.zeros(BINS, bool)
     values[bins[first]], filled[bins[first]] = ordered[first], True
-    empty, attempt = np.flatnonzero(~filled), 0
+    empty, block = np.flatnonzero(~filled), 0
     while len(empty):
-        attempt += 1
-        picked = (mixed(empty.astype("<u8") + np.uint64(attempt * BINS)) >> np.uint64(64 - BIN_BITS)).astype(np.int64)
-        lent = filled[picked]
-        values[empty[lent]] = values[picked[lent]]
-        empty = empty[~lent]
+        asked = lenders(block)[empty]
+        lends = filled[asked]
+        picked, found = asked[np.arange(len(empty)), lends.argmax(axis=1)], lends.any(axis=1)
+        values[empty[found]] = values[picked[found]]
+        empty, block = empty[~found], block + 1
     return values
 
 
@@ -107,35 +117,52 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return of(a, b)
 
 
+def _range_ends(ids: DataFrame) -> np.ndarray:
+    """Values of ``doc_id`` that cut the rows into about equal ranges, the largest one last.
+
+    Their number and the rows of a range both grow with the square root of the table.
+    """
+    count, largest = ids.agg(F.count("*"), F.max("doc_id")).first()
+    if not count:
+        return np.zeros(0, np.int64)
+    n = 4 * int(np.ceil(np.sqrt(count)))
+    shares = ", ".join(f"{i / n}D" for i in range(1, n))
+    cuts = ids.agg(F.expr(f"percentile_approx(doc_id, array({shares}), {max(10_000, 4 * n)})")).first()[0]
+    return np.unique(np.array([*cuts, largest], np.int64))
+
+
 def splice_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprints of each text, of the next one and of a splice of the two.
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are not read.  The next document
-    is that with the next smaller doc_id and after the last the first, so a single
-    document follows itself.  In the splice the last third of a text's characters
+    ``docs`` has ``doc_id`` (an integer) and ``text``; other columns are not read.  The next
+    document is that with the next smaller doc_id and after the last the first, so a
+    single document follows itself.  In the splice the last third of a text's characters
     gives way to as many from the start of the next text, or to all it has.  A null
-    text counts as empty.  Different texts that share a doc_id, or have none, follow
-    one another; copies of a row have equal results.
+    text counts as empty and a null doc_id as the smallest.  Rows that share a doc_id
+    follow one another in descending order of their texts.
+
+    Rows are dealt by ranges of doc_id.  The last row of each range is dealt to the
+    range above as well, whose smallest row it follows.
 
     Returns ``doc_id``, ``text``, ``spliced``, ``fingerprint``, ``spliced_fingerprint``
     and ``next_fingerprint``.
     """
-    text = F.coalesce("text", F.lit(""))
-    keyed = docs.select(F.struct("doc_id", F.xxhash64(text).alias("hash")).alias("key"), text.alias("text"))
-    placed = positions(keyed.select("key", F.length("text").alias("n_chars")).distinct(), [], ["key"])
-    # The row at the position before, in ascending order, is the next one.
-    followed = placed.select(
-        F.col("key").alias("before"), F.pmod(F.col("position") - 1, "size").alias("position"), F.floor(F.col("n_chars") / 3).cast("int").alias("taken")
-    )
-    follows = placed.select("key", "position").join(followed, "position").drop("position")
-    # Dealt by key once: the texts are fingerprinted once for both of their parts.
-    printed = keyed.withColumn("fingerprint", fingerprint(F.col("text"))).repartition("key")
-    heads = printed.join(follows, "key").select(
-        F.col("before").alias("key"), "taken", F.expr("substring(text, 1, taken)").alias("head"), F.col("fingerprint").alias("next_fingerprint")
-    )
-    spliced = printed.join(heads.dropDuplicates(["key"]), "key").withColumn(
-        "spliced", F.expr("concat(substring(text, 1, length(text) - taken), head)")
-    )
-    return spliced.select(
-        "key.doc_id", "text", "spliced", "fingerprint", fingerprint(F.col("spliced")).alias("spliced_fingerprint"), "next_fingerprint"
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    ends = _range_ends(docs.select(rank.alias("doc_id")))
+
+    @F.pandas_udf("array<int>")
+    def ranges(ranks: pd.Series) -> pd.Series:
+        own = np.searchsorted(ends, ranks)
+        return pd.Series([[r, (r + 1) % len(ends)] if last else [r] for r, last in zip(own, ends[own] == ranks)], dtype=object)
+
+    texts = docs.select("doc_id", rank.alias("rank"), F.coalesce("text", F.lit("")).alias("text"))
+    dealt = texts.select("*", fingerprint(F.col("text")).alias("fingerprint"), F.posexplode(ranges("rank")).alias("guest", "range"))
+    order = Window.partitionBy("range").orderBy("guest", F.desc("rank"), F.desc("text"))
+    followed = dealt.select(
+        "*", F.lead("text").over(order).alias("next_text"), F.lead("fingerprint").over(order).alias("next_fingerprint")
+    ).where("guest = 0")
+    kept = "length(text) - floor(length(text) / 3)"
+    spliced = F.expr(f"concat(substring(text, 1, int({kept})), substring(next_text, 1, int(length(text) - ({kept}))))")
+    return followed.withColumn("spliced", spliced).select(
+        "doc_id", "text", "spliced", "fingerprint", fingerprint(F.col("spliced")).alias("spliced_fingerprint"), "next_fingerprint"
     )

@@ -49,18 +49,15 @@ def test_empty_bins_borrow_only_from_filled_ones():
 
 def test_every_text_is_spliced_with_the_next(frame):
     texts = {1: "äb cdé 漢字 xyz" * 5, 2: None, 5: "", 7: "one", 9: "the quick brown fox jumps over the lazy dog " * 50, 12: "é"}
-    rows = [(i, t, 3, "clash") for i, t in texts.items()]
-    found = splice_with_next(frame(rows + [rows[3]], SCHEMA)).collect()
-    assert len(found) == len(rows) + 1
-    ids = sorted(texts, reverse=True)
-    for r in found:
-        text = texts[r.doc_id] or ""
-        following = texts[ids[(ids.index(r.doc_id) + 1) % len(ids)]] or ""
+    texts |= {i * i: f"filler {i} " * (i % 7) for i in range(5, 200)}
+    rows = sorted([(i, t, 3, "clash") for i, t in [*texts.items(), (7, "one")]], key=lambda r: -r[0])
+    expected = []
+    for k, (i, text, *_) in enumerate(rows):
+        text, following = text or "", rows[(k + 1) % len(rows)][1] or ""
         cut = len(text) // 3
-        assert r.spliced == text[: len(text) - cut] + following[:cut]
-        assert r.fingerprint == packed_fingerprint(text.encode())
-        assert r.spliced_fingerprint == packed_fingerprint(r.spliced.encode())
-        assert r.next_fingerprint == packed_fingerprint(following.encode())
+        spliced = text[: len(text) - cut] + following[:cut]
+        expected.append((i, text, spliced, *[packed_fingerprint(t.encode()) for t in (text, spliced, following)]))
+    assert sorted(map(tuple, splice_with_next(frame(rows, SCHEMA)).collect())) == sorted(expected)
 
 
 def test_rows_without_ids_single_and_no_documents(frame):
