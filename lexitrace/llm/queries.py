@@ -147,18 +147,10 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document, and how usual their links are."""
     docs = table(spark, data_dir, "documents")
     aligned = token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), piece_model_file())
-    n_groups = F.size("cuts_a").cast("long")
-    groups = token_alignment.listed_groups("a", "b", "cuts_a", "cuts_b")
     described = token_alignment.stored(
-        aligned.select(
-            "doc_id",
-            F.size("a").cast("long").alias("n_a"),
-            F.size("b").cast("long").alias("n_b"),
-            n_groups.alias("n_groups"),
-            n_groups.alias("n_links"),
-            F.when(n_groups > 0, F.sha2(groups.cast("binary"), 256)).otherwise("").alias("groups_sha256"),
-            "links",
-        )
+        aligned.withColumns(
+            {"n_links": F.col("n_groups"), "groups_sha256": F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")}
+        ).drop("groups")
     )
     weighed = described.join(token_alignment.link_counts(described), "row", "left").fillna(0, ["n_best", "count_sum"])
     return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitrace.llm.components import materialise
@@ -36,11 +36,17 @@ LONG_GAP = re.compile(r"\s{10000}")
 # Pairs that make up at least this part of all links go to every task; there cannot be more of them.
 COMMON_PAIRS = 200_000
 
+# Every so many ends of a list are searched before the others.
+STRIDE = 32
 # Texts whose tokens a task holds together.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
+# Bits of a token id, so that two ids and the number of a text fit in 64.
+ID_BITS = 24
+MAX_ID = (1 << ID_BITS) - 1
+NO_TOKENS = np.zeros(0, np.int32)
 
 PAIR = ["a", "b"]
-COLUMNS = ["doc_id", "a", "b", "cuts_a", "cuts_b", "links"]
+COLUMNS = ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"]
 
 
 class ByteLevelTokenizer:
@@ -59,6 +65,7 @@ class ByteLevelTokenizer:
         self.pieces = [b""] * (max(ranks.values()) + 1)
         for piece, i in ranks.items():
             self.pieces[i] = piece
+        self.sizes = np.fromiter(map(len, self.pieces), np.int64)
 
     @cached_property
     def library(self) -> tokenizers.Tokenizer:
@@ -66,10 +73,11 @@ class ByteLevelTokenizer:
         library.encode_special_tokens = True
         return library
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a space and the text, which a byte-level model always gives back."""
         if LONG_GAP.search(text):
-            return self.library.encode(" " + text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(" " + text)
+            return np.array(self.library.encode(" " + text, add_special_tokens=False).ids, np.int32)
+        return self.fast.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int32)
 
 
 class PieceTokenizer:
@@ -81,13 +89,20 @@ class PieceTokenizer:
         self.pieces = [
             bytes([int(piece[3:5], 16)]) if lib.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)
         ]
+        self.sizes = np.fromiter(map(len, self.pieces), np.int64)
 
-    def encode(self, text: str) -> list[int]:
-        return self.library.encode(text)
+    def encode(self, text: str) -> np.ndarray | None:
+        """Ids of the text; none if the model changes it."""
+        ids = self.library.encode(text)
+        same = b"".join(map(self.pieces.__getitem__, ids)) == b" " + text.encode()
+        return np.array(ids, np.int32) if same else None
+
+
+Tokenizer = ByteLevelTokenizer | PieceTokenizer
 
 
 @lru_cache(4)
-def load_tokenizer(kind: str, content: bytes) -> ByteLevelTokenizer | PieceTokenizer:
+def load_tokenizer(kind: str, content: bytes) -> Tokenizer:
     return {".json": ByteLevelTokenizer, ".model": PieceTokenizer}[kind](content)
 
 
@@ -99,55 +114,67 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, int), np.zeros(0, int)
     last = len(b) - 1
     guess = np.arange(len(a)) * len(b) // len(a)
-    low, high, width = guess, guess, 1
-    while (early := (b[low] > a) & (low > 0)).any() | (late := (b[high] < a) & (high < last)).any():
+    if len(a) > STRIDE:
+        # Every few ends are searched first; between them the others are near a straight line.
+        anchors = np.append(np.arange(0, len(a) - 1, STRIDE), len(a) - 1)
+        guess = np.interp(np.arange(len(a)), anchors, gallop(a[anchors], b, guess[anchors])).astype(int)
+    ranks = np.minimum(gallop(a, b, guess), last)
+    found = np.flatnonzero(b[ranks] == a)
+    return found, ranks[found]
+
+
+def gallop(values: np.ndarray, b: np.ndarray, guess: np.ndarray) -> np.ndarray:
+    """Rank in ``b`` of the first value that is not less than each of ``values``, or the last rank."""
+    last, width = len(b) - 1, 1
+    low = high = guess
+    while (early := (b[low] >= values) & (low > 0)).any() | (late := (b[high] < values) & (high < last)).any():
         low = np.where(early, np.maximum(guess - width, 0), low)
         high = np.where(late, np.minimum(guess + width, last), high)
         width *= 2
     while (low < high).any():
-        middle = (low + high) // 2
-        less = b[middle] < a
-        low, high = np.where(less & (low < high), middle + 1, low), np.where(less, high, middle)
-    found = np.flatnonzero(b[low] == a)
-    return found, low[found]
-
-
-def _aligned_ids(text: str | None, a, b) -> tuple[list[int], list[int]]:
-    """Ids of both tokenizers; none unless both give back the text's bytes."""
-    if not text:
-        return [], []
-    ids, expected = (a.encode(text), b.encode(text)), b" " + text.encode()
-    whole = all(b"".join(map(t.pieces.__getitem__, i)) == expected for t, i in zip((a, b), ids))
-    return ids if whole else ([], [])
+        middle = (low + high) >> 1
+        less = b[middle] < values
+        low, high = np.where(less, np.minimum(middle + 1, high), low), np.where(less, high, middle)
+    return low
 
 
 def _lists(sizes: Sequence[int], values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), values)
 
 
-def _aligned_batch(ids: pa.Array, texts: pa.Array, a, b, sizes_a: np.ndarray, sizes_b: np.ndarray) -> pa.RecordBatch:
-    columns = [[], [], [], [], [], [], []]
+def _aligned_batch(ids: pa.Array, texts: pa.Array, a: Tokenizer, b: Tokenizer) -> pa.RecordBatch:
+    """The columns of ``align_documents`` for a few texts, which are aligned as one."""
+    encoded = []
     for text in texts:
-        ids_a, ids_b = (np.array(i, np.int32) for i in _aligned_ids(text.as_py(), a, b))
-        ends_a, ends_b = common_ends(np.cumsum(sizes_a[ids_a]), np.cumsum(sizes_b[ids_b]))
-        pairs, counts = np.unique(ids_a[ends_a].astype(np.int64) << 32 | ids_b[ends_b], return_counts=True)
-        row = (ids_a, ids_b, ends_a + 1, ends_b + 1, pairs >> 32, pairs & 0xFFFFFFFF, counts)
-        for column, values in zip(columns, row):
-            column.append(values.astype(np.int32))
-    flat = [pa.array(np.concatenate(column)) for column in columns]
-    sizes = [list(map(len, column)) for column in columns]
-    links = _lists(sizes[4], pa.StructArray.from_arrays(flat[4:], ["a", "b", "n"]))
-    return pa.RecordBatch.from_arrays([ids, *map(_lists, sizes[:4], flat[:4]), links], COLUMNS)
+        both = [t.encode(text.as_py()) if text.as_py() else NO_TOKENS for t in (a, b)]
+        encoded.append((NO_TOKENS, NO_TOKENS) if any(i is None for i in both) else both)
+    lengths = [np.array(list(map(len, side)), np.int64) for side in zip(*encoded)]
+    tokens = [np.concatenate(side) for side in zip(*encoded)]
+    # Both sides of a text have the same bytes, so no group reaches over its end.
+    cuts = common_ends(np.cumsum(a.sizes[tokens[0]]), np.cumsum(b.sizes[tokens[1]]))
+    text_of = np.searchsorted(np.cumsum(lengths[0]), cuts[0], side="right")
+    n_groups = np.bincount(text_of, minlength=len(texts))
+    listed = [
+        pc.binary_join(_lists(np.diff(at, prepend=-1), pa.array(side).cast("string")), ",") for side, at in zip(tokens, cuts)
+    ]
+    groups = pc.binary_join(_lists(n_groups, pc.binary_join_element_wise(*listed, "|")), ";")
+    last_a, last_b = (side[at].astype(np.int64) for side, at in zip(tokens, cuts))
+    pairs, counts = np.unique(text_of << 2 * ID_BITS | last_a << ID_BITS | last_b, return_counts=True)
+    fields = [(pairs >> ID_BITS) & MAX_ID, pairs & MAX_ID, counts]
+    links = pa.StructArray.from_arrays([pa.array(v.astype(np.int32)) for v in fields], ["a", "b", "n"])
+    n_links = np.bincount(pairs >> 2 * ID_BITS, minlength=len(texts))
+    return pa.RecordBatch.from_arrays([ids, *map(pa.array, (*lengths, n_groups)), groups, _lists(n_links, links)], COLUMNS)
 
 
 def align_documents(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
-    """The encodings of every row of ``docs`` (``doc_id``, ``text``) and where they meet.
+    """How two tokenizers cut every row of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id``; the token ids ``a`` and ``b`` of a space and the text; the ranks
-    ``cuts_a`` and ``cuts_b`` after which both end at the same byte, so that tokens between
-    neighbouring cuts cover the same bytes; and ``links``, each pair of ids that end
-    together with how often (``n``) they do.  A null or empty text has no tokens, nor has
-    one that a tokenizer does not give back byte by byte.
+    A group is a shortest run of tokens of both that cover the same bytes of a space and
+    the text, and a link the two tokens at its end.  Returns ``doc_id``; the numbers of
+    tokens and groups ``n_a``, ``n_b`` and ``n_groups``; ``groups``, the token ids as text like
+    ``a1,a2|b1;a3|b2,b3``; and ``links``, each linked pair of ids ``a`` and ``b`` with how often
+    (``n``) the text links them.  A null or empty text has no tokens, nor has one that a
+    tokenizer does not give back byte by byte.
 
     The files are byte-level BPE models (``.json``) or SentencePiece models (``.model``);
     they are read where this is called.  Other columns of ``docs`` are not read.
@@ -158,34 +185,16 @@ def align_documents(docs: DataFrame, file_a: str, file_b: str) -> DataFrame:
             models.append((os.path.splitext(file)[1], stream.read()))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = (load_tokenizer(*m) for m in models)
-        sizes = [np.fromiter(map(len, t.pieces), np.int64) for t in (a, b)]
+        tokenizers = [load_tokenizer(*m) for m in models]
         for batch in batches:
             # Tokens take more memory than their text, so few texts at a time are held.
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                yield _aligned_batch(part["doc_id"], part["text"], a, b, *sizes)
+                yield _aligned_batch(part["doc_id"], part["text"], *tokenizers)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    lists = "a array<int>, b array<int>, cuts_a array<int>, cuts_b array<int>, links array<struct<a: int, b: int, n: int>>"
-    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {lists}")
-
-
-def listed_groups(a: Column | str, b: Column | str, cuts_a: Column | str, cuts_b: Column | str) -> Column:
-    """The groups of an alignment as text like ``a1,a2|b1;a3|b2,b3``, with decimal ids."""
-
-    @F.arrow_udf("string")
-    def listed(a: pa.Array, b: pa.Array, cuts_a: pa.Array, cuts_b: pa.Array) -> pa.Array:
-        sides = []
-        for ids, cuts in ((a, cuts_a), (b, cuts_b)):
-            # Cuts count from the start of their text; here all texts of a batch are joined.
-            before = np.repeat(np.concatenate([[0], np.cumsum(ids.value_lengths())])[:-1], cuts.value_lengths())
-            ends = np.concatenate([[0], cuts.flatten().to_numpy() + before])
-            groups = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), ids.flatten().cast("string"))
-            sides.append(pc.binary_join(groups, ","))
-        return pc.binary_join(_lists(cuts_a.value_lengths(), pc.binary_join_element_wise(*sides, "|")), ";")
-
-    return listed(a, b, cuts_a, cuts_b)
+    columns = "n_a long, n_b long, n_groups long, groups string, links array<struct<a: int, b: int, n: int>>"
+    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {columns}")
 
 
 def stored(aligned: DataFrame) -> DataFrame:

@@ -29,8 +29,7 @@ def test_groups_and_counts_equal_a_plain_alignment(frame):
     files = tokenizer_file("byte_bpe_50k.json"), piece_model_file()
     a, b = (token_alignment.load_tokenizer(f[f.rindex(".") :], open(f, "rb").read()) for f in files)
     docs = frame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, links string")
-    found = token_alignment.align_documents(docs, *files)
-    aligned = token_alignment.stored(found.withColumn("listed", token_alignment.listed_groups("a", "b", "cuts_a", "cuts_b")))
+    aligned = token_alignment.stored(token_alignment.align_documents(docs, *files))
     rows = {r.doc_id: r for r in aligned.collect()}
     links = {}
     for i, text in enumerate(texts):
@@ -44,13 +43,13 @@ def test_groups_and_counts_equal_a_plain_alignment(frame):
             spans.append(ends)
         links[i] = [(spans[0][end], spans[1][end]) for end in spans[0] if end in spans[1]]
         r = rows[i]
-        assert (r.a, r.b) == tuple(list(ends.values()) for ends in spans)
+        assert (r.n_a, r.n_b, r.n_groups) == (len(spans[0]), len(spans[1]), len(links[i]))
         assert Counter({(k.a, k.b): k.n for k in r.links}) == Counter(links[i])
-        groups = []
-        for lo_a, hi_a, lo_b, hi_b in zip([0, *r.cuts_a], r.cuts_a, [0, *r.cuts_b], r.cuts_b):
-            assert b"".join(a.pieces[t] for t in r.a[lo_a:hi_a]) == b"".join(b.pieces[t] for t in r.b[lo_b:hi_b])
-            groups.append(",".join(map(str, r.a[lo_a:hi_a])) + "|" + ",".join(map(str, r.b[lo_b:hi_b])))
-        assert r.listed == ";".join(groups) and len(groups) == len(links[i])
+        groups = [[[int(t) for t in side.split(",")] for side in g.split("|")] for g in r.groups.split(";") if g]
+        for side, ends in enumerate(spans):
+            assert [t for g in groups for t in g[side]] == list(ends.values())
+        for of_a, of_b in groups:
+            assert b"".join(a.pieces[t] for t in of_a) == b"".join(b.pieces[t] for t in of_b)
     counts = Counter(pair for pairs in links.values() for pair in pairs)
     best = {b_id: max(n for (_, other), n in counts.items() if other == b_id) for _, b_id in counts}
     ids = {r.row: i for i, r in rows.items()}
@@ -61,7 +60,11 @@ def test_groups_and_counts_equal_a_plain_alignment(frame):
         assert found == {i: (sum(counts[p] == best[p[1]] for p in pairs), sum(counts[p] for p in pairs)) for i, pairs in links.items() if pairs}
 
 
-def test_texts_that_a_tokenizer_changes_have_no_groups(frame):
-    assert token_alignment._aligned_ids("x", *[type("T", (), {"encode": lambda s, t: [0], "pieces": [p]})() for p in (b" x", b" y")]) == ([], [])
+def test_no_documents_and_texts_that_a_model_changes(frame):
+    pieces = token_alignment.load_tokenizer(".model", open(piece_model_file(), "rb").read())
+    assert pieces.encode("a▁b") is None
+    docs = frame([(1, "a▁b")], "doc_id long, text string")
+    changed = token_alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), piece_model_file()).first()
+    assert tuple(changed) == (1, 0, 0, 0, "", [])
     empty = token_alignment.align_documents(frame([], "doc_id long, text string"), tokenizer_file("byte_bpe_50k.json"), piece_model_file())
     assert token_alignment.link_counts(token_alignment.stored(empty)).count() == 0
