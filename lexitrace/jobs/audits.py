@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitrace.jobs.common import source, staged_log
-from lexitrace.operators.quality import deduplicate, null_counts, repeated_rows
+from lexitrace.operators.quality import deduplicate, failed_rows, null_counts, repeated_rows
 from lexitrace.plans import audits
 from lexitrace.sources.store import publish_view, write_and_read
 
 
+def _checked_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    names = ["lexeme_modifiers", "parts_of_speech", "languages", "language_distances"]
+    return {name: source(spark, data_dir, name) for name in names}
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 declared checks on the lookups and seeds; failures are reported, not raised."""
-    names = ["lexeme_modifiers", "parts_of_speech", "languages", "language_distances"]
-    return audits.quality_report({n: source(spark, data_dir, n) for n in names})
+    return audits.quality_report(_checked_tables(spark, data_dir))
+
+
+def failed_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind every failure of the quality report, to be corrected."""
+    return failed_rows(_checked_tables(spark, data_dir), audits.DEFAULT_CHECKS)
 
 
 def null_counts_by_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitrace.jobs.common import source, traces
+from lexitrace.operators.quality import deduplicate
 from lexitrace.operators.staging import stage_practice_log
 from lexitrace.operators.traces import learning_traces
-from lexitrace.plans import learners, reports
+from lexitrace.plans import learners, progress, reports
 from lexitrace.sources.calendar import date_dimension
 
 
@@ -118,3 +119,11 @@ def distance_vs_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return learners.heavy_learners(source(spark, data_dir, "practice_log"))
 
+
+
+def family_progress_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.family_progress_over_time(traces(spark, data_dir))
+
+
+def spacing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.spacing_effect(deduplicate(source(spark, data_dir, "practice_log")))

@@ -1,6 +1,6 @@
 """Column checks that run on any table: not-null, unique, accepted values.
 
-Each check returns its violations and passes when there are none.  NULLs
+Each check returns the rows that break it and passes when there are none.  NULLs
 never fail ``unique`` or ``accepted_values``.  ``check_summary`` evaluates a
 suite as one row per check, computing all checks of a table in few passes.
 """
@@ -20,13 +20,14 @@ def not_null(df: DataFrame, col: str) -> DataFrame:
 
 
 def unique(df: DataFrame, col: str) -> DataFrame:
-    """Each non-NULL value of ``col`` that occurs more than once, with its count."""
-    return df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
+    """All rows whose non-NULL value of ``col`` occurs more than once."""
+    repeated = df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
+    return df.join(repeated.select(col), col, "left_semi").select(df.columns)
 
 
 def accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Each non-NULL value of ``col`` outside ``values``, with its count (exact comparison)."""
-    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values))).groupBy(col).count()
+    """Rows whose non-NULL value of ``col`` is outside ``values`` (exact comparison)."""
+    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,31 @@ def check_summary(tables: dict[str, DataFrame], checks: Sequence[Check]) -> Data
     )
 
 
+def failed_rows(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Every row that breaks a check, once for each check it breaks.
+
+    ``value`` is the checked column's and ``row_values`` all of the row's, as text.
+    """
+    found = []
+    for check in checks:
+        df, column = tables[check.table_name], check.column_name
+        values = (check.values,) if check.check_name == "accepted_values" else ()
+        rows = {"not_null": not_null, "unique": unique, "accepted_values": accepted_values}[check.check_name](df, column, *values)
+        found.append(
+            rows.select(
+                F.lit(check.table_name).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(check.check_name).alias("check_name"),
+                F.col(column).cast("string").alias("value"),
+                F.array(*[F.col(c).cast("string") for c in df.columns]).alias("row_values"),
+            )
+        )
+    out = found[0]
+    for more in found[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """NULL count, row count and NULL share of each column, in one pass."""
     cols = list(columns or df.columns)

@@ -121,35 +121,63 @@ def write_table(
     run = run_id or new_run_id()
     data_dir = f"{base}/data-{seq:06d}-{run}"
     row_count = _write_counted(df, data_dir)
-    commit = Commit(
-        table_name=name,
-        seq=seq,
-        run_id=run,
-        data_dir=data_dir,
-        row_count=row_count,
-        fingerprint=fingerprint,
-        upstream=dict(upstream or {}),
-        committed_at=dt.datetime.now(dt.timezone.utc).isoformat(),
-    )
-    record = spark.createDataFrame(
-        [
-            (
-                commit.table_name,
-                commit.seq,
-                commit.run_id,
-                commit.data_dir,
-                commit.row_count,
-                commit.fingerprint,
-                json.dumps(commit.upstream, sort_keys=True),
-                commit.committed_at,
-            )
-        ],
-        COMMIT_SCHEMA,
-    )
-    record.coalesce(1).write.mode("errorifexists").json(f"{base}/_commits/{seq:06d}-{run}")
+    return _publish(spark, base, Commit(name, seq, run, data_dir, row_count, fingerprint, dict(upstream or {}), _now()))
+
+
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).isoformat()
+
+
+def _publish(spark: SparkSession, base: str, commit: Commit) -> Commit:
+    """Write the record that makes a version the current one."""
+    values = [getattr(commit, field) for field in COMMIT_SCHEMA.names]
+    values[COMMIT_SCHEMA.names.index("upstream")] = json.dumps(commit.upstream, sort_keys=True)
+    record = spark.createDataFrame([tuple(values)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").json(f"{base}/_commits/{commit.seq:06d}-{commit.run_id}")
     return commit
 
 
+@dataclass(frozen=True)
+class Release:
+    """Several tables in one folder that become visible together, or not at all.
+
+    Tables are written one by one and may be read back to build others.  Readers see
+    none of them before ``publish``, and afterwards all of them in place of the last
+    release.  A run that stops before leaves the last release as it was.
+    """
+
+    spark: SparkSession
+    name: str
+    base: str
+    seq: int
+    run_id: str
+    data_dir: str
+
+    @staticmethod
+    def begin(spark: SparkSession, name: str, root: str | None = None) -> Release:
+        base, previous, run = table_path(spark, name, root), latest_commit(spark, name, root), new_run_id()
+        seq = previous.seq + 1 if previous else 1
+        return Release(spark, name, base, seq, run, f"{base}/data-{seq:06d}-{run}")
+
+    @staticmethod
+    def current(spark: SparkSession, name: str, root: str | None = None) -> Release | None:
+        """The last published release."""
+        last = latest_commit(spark, name, root)
+        return last and Release(spark, name, table_path(spark, name, root), last.seq, last.run_id, last.data_dir)
+
+    def write(self, table: str, df: DataFrame) -> DataFrame:
+        """Write a table of this release and return it as stored."""
+        df.write.mode("errorifexists").parquet(f"{self.data_dir}/{table}")
+        return self.read(table)
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.data_dir}/{table}")
+
+    def publish(self) -> Release:
+        _publish(self.spark, self.base, Commit(self.name, self.seq, self.run_id, self.data_dir, 0, None, {}, _now()))
+        return self
+
+
 def write_and_read(df: DataFrame, name: str, root: str | None = None, **kwargs) -> DataFrame:
     """Store ``df`` and return the stored version, so callers read what was written."""
     commit = write_table(df, name, root, **kwargs)
