@@ -29,13 +29,19 @@ JSON_TYPES = {
 }
 
 
+def has_type(value: object, kind: str) -> bool:
+    """Whether a value has a JSON type; true and false are no numbers."""
+    return isinstance(value, JSON_TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
 def schema_errors(value: object, schema: Mapping, at: str = "arguments") -> list[str]:
     """Breaches of a JSON schema's type, enum, required, properties, additionalProperties and items."""
     if isinstance(value, str) and value.startswith("${") and value.endswith("}"):
         return []  # the value is known only once the other call has run
-    kind = schema.get("type")
-    if kind and (not isinstance(value, JSON_TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return [f"{at}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(has_type(value, kind) for kind in kinds):
+        return [f"{at}: not of type {' or '.join(kinds)}"]
     errors = [f"{at}: not an allowed value"] if "enum" in schema and value not in schema["enum"] else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -51,39 +57,66 @@ def schema_errors(value: object, schema: Mapping, at: str = "arguments") -> list
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys and no optional white space; equal values give equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no optional white space; equal values give equal texts.
+
+    Half of a character, as in a text that was cut off, becomes U+FFFD.  Numbers that JSON
+    cannot write raise a ValueError.
+    """
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return whole_characters(text)
+
+
+def whole_characters(text: str) -> str:
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _no_number(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
 
 def describe_call(name: str | None, call_id: str, arguments: str | None, result: str | None, schemas: Mapping) -> tuple[list[str], str]:
-    """Errors of a call and its record with arguments and result."""
+    """Errors of a call and its record with arguments and result; unreadable arguments stay text."""
+    record = {"id": call_id, "name": name, "result": result}
     try:
-        parsed = json.loads(arguments or "{}")
-    except ValueError:
-        parsed, errors = arguments, ["arguments: not JSON"]
-    else:
+        parsed = json.loads(arguments or "{}", parse_constant=_no_number)
         errors = schema_errors(parsed, schemas[name]) if name in schemas else ["name: unknown tool"]
-    return errors, canonical({"arguments": parsed, "id": call_id, "name": name, "result": result})
+        return [whole_characters(e) for e in errors], canonical(record | {"arguments": parsed})
+    except ValueError:
+        errors = ["arguments: not JSON"]
+    except RecursionError:
+        errors = ["arguments: nested too deeply"]
+    return errors, canonical(record | {"arguments": arguments})
 
 
 def call_depths(uses: DataFrame) -> DataFrame:
     """Longest chain of used calls below each call of ``uses`` (``conv_id``, ``call_id``, ``used``).
 
-    Takes away, round by round, the calls that wait for no other; calls on or
-    behind a cycle are never free and are left out.
+    Each use says that a call is at least so many steps (``plus``) deeper than another, and
+    at least so deep (``least``).  In every round a use of a call that itself waits for one
+    other is passed on to that one, so chains shrink by half.  Calls on or behind a cycle
+    are left out: their uses are passed on until they are longer than all calls together.
     """
-    waiting, depth = materialise(uses), 1
-    placed = waiting.select("conv_id", "call_id", F.lit(0).alias("depth")).limit(0)
-    while not waiting.isEmpty():
-        held = waiting.select("conv_id", F.col("call_id").alias("used")).distinct()
-        blocked = waiting.join(held, ["conv_id", "used"], "left_semi").select("conv_id", "call_id").distinct()
-        left = materialise(waiting.join(blocked, ["conv_id", "call_id"], "left_semi"))
-        free = waiting.join(blocked, ["conv_id", "call_id"], "left_anti").select("conv_id", "call_id").distinct()
-        placed = materialise(placed.union(free.withColumn("depth", F.lit(depth))))
-        if left.count() == waiting.count():
-            break
-        waiting, depth = left, depth + 1
-    return placed
+    call = ["conv_id", "call_id"]
+    waiting = materialise(uses.select(*call, "used", F.lit(1).cast("long").alias("plus"), F.lit(1).cast("long").alias("least")).distinct())
+    longest, seen = waiting.select(*call).distinct().count(), None
+    while True:
+        known = waiting.groupBy(*call).agg(
+            F.count("used").alias("open"), F.max("least").alias("least"), F.max(F.when(F.col("used").isNotNull(), F.struct("used", "plus"))).alias("next")
+        )
+        now = waiting.where(F.col("used").isNotNull()).agg(F.count("*"), F.sum("plus")).first()
+        if not now[0] or now == seen:
+            return known.where("open = 0").select(*call, F.col("least").cast("int").alias("depth"))
+        seen = now
+        below = known.select("conv_id", F.col("call_id").alias("used"), "open", F.col("least").alias("below"), "next")
+        passed = F.coalesce("open", F.lit(0)) <= 1
+        moves = passed & F.col("used").isNotNull() & (F.col("plus") <= longest)
+        moved = waiting.join(below, ["conv_id", "used"], "left").select(
+            *call,
+            F.when(moves, F.col("next.used")).otherwise(F.col("used")).alias("used"),
+            F.when(moves, F.col("plus") + F.coalesce("next.plus", F.lit(0))).otherwise(F.col("plus")).alias("plus"),
+            F.when(moves, F.greatest("least", F.col("plus") + F.coalesce("below", F.lit(0)))).otherwise(F.col("least")).alias("least"),
+        )
+        waiting = materialise(moved.groupBy(*call, "used").agg(F.max("plus").alias("plus"), F.max("least").alias("least")))
 
 
 def link_tool_calls(messages: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:

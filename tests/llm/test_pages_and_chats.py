@@ -72,3 +72,31 @@ def test_tool_calls_are_linked_checked_and_ordered(frame):
     assert found[2, "a"].errors == ["arguments: not JSON"] and found[2, "z"].errors == ["name: unknown tool"]
     assert len(found) == 7 and found[1, "c"].result_turn is None
     assert tool_calls.link_tool_calls(frame([], TURNS), SCHEMA).count() == 0
+
+
+def test_unusual_arguments_are_reported_not_raised():
+    # The cut-off emoji, the endless nesting and the numbers are made up.
+    schemas = {"find": {"type": "object", "properties": {"q": {"type": ["string", "null"]}}}}
+
+    def described(arguments):
+        return tool_calls.describe_call("find", "a", arguments, None, schemas)
+
+    errors, record = described('{"q": "cut \\ud83d"}')
+    assert errors == [] and json.loads(record)["arguments"] == {"q": "cut \ufffd"} and record.encode()
+    assert json.loads(described('{"q": "\\ud83d\\ude00"}')[1])["arguments"] == {"q": "\U0001f600"}
+    assert described('{"q": null}')[0] == [] and described('{"q": 1}')[0] == ["arguments.q: not of type string or null"]
+    for text in ('{"q": NaN}', '{"q": 1e999}', "{"):
+        errors, record = described(text)
+        assert errors[-1] == "arguments: not JSON" and json.loads(record)["arguments"] == text
+    deep = "[" * 200_000 + "]" * 200_000
+    errors, record = described(deep)
+    assert errors == ["arguments: nested too deeply"] and json.loads(record)["arguments"] == deep
+
+
+def test_depths_of_long_chains_branches_and_cycles(frame):
+    uses = [(1, str(i), str(i - 1)) for i in range(1, 1001)]
+    uses += [(2, "a", "b"), (2, "a", "c"), (2, "c", "b"), (2, "b", "z"), (2, "d", "a"), (2, "d", "z"), (2, "d", "c")]
+    uses += [(3, "x", "y"), (3, "y", "w"), (3, "w", "x"), (3, "behind", "x"), (3, "free", "z"), (3, "self", "self")]
+    found = {(r.conv_id, r.call_id): r.depth for r in tool_calls.call_depths(frame(uses, "conv_id long, call_id string, used string")).collect()}
+    expected = {(1, str(i)): i for i in range(1, 1001)}
+    assert found == expected | {(2, "b"): 1, (2, "c"): 2, (2, "a"): 3, (2, "d"): 4, (3, "free"): 1}
