@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
+import random
+from collections import Counter
 
 from lexitrace.llm import site_style, tool_calls, warc
 
@@ -34,6 +37,55 @@ def test_text_that_a_site_repeats_inside_its_articles_is_removed(frame):
     assert found == {i: f"Title {i}\nOwn text {i}\nShared by {i // 2}" for i in range(12)}
 
 
+def test_names_alone_do_not_cut_what_is_the_pages_own(frame):
+    teaser = "<body><div class=menu><a href=x>Home</a></div><div><p>The report of day {0}.</p></div><div class=story-teaser>Read {0} next</div>"
+    marked = (
+        "<body><header>Daily</header><h1>Headline {0}</h1><article><p>Text {0}</p><p class=share-price>Shares rose by {0}</p>"
+        "<section class=related-work>Others found {0}</section><div class='ad-box'>Buy {0}</div></article><div><a href=y>Link {0}</a></div>"
+    )
+    kept = {
+        teaser: "The report of day {0}.\nRead {0} next",
+        marked: "Headline {0}\nText {0}\nShares rose by {0}\nOthers found {0}",
+    }
+    for many in (1, 12):
+        rows = [(100 * k + i, f"http://s{k}.org/{i}", html.format(i), 0) for k, html in enumerate(kept) for i in range(many)]
+        found = {r.page_id: r.text for r in site_style.extract_main_text(frame(rows, PAGES)).collect()}
+        assert found == {100 * k + i: text.format(i) for k, text in enumerate(kept.values()) for i in range(many)}
+
+
+def plain_site(pages):
+    """Importance of every text of a site's pages by plain counting: (path, text) to number."""
+    blocks = [site_style.page_blocks(html) for html in pages]
+    scores = {}
+    for path in {b.path for page in blocks for b in page}:
+        on = [[b for b in page if b.path == path] for page in blocks]
+        on = [page for page in on if page]
+        layouts, base = Counter(map(len, on)), math.log(len(on)) if len(on) >= site_style.MIN_PAGES else None
+        entropy = -sum(n / len(on) * math.log(n / len(on)) for n in layouts.values()) / base if base else 1
+        against = sum(sum(b.against for b in page) / len(page) for page in on) / len(on)
+        texts = Counter(t for page in on for t in {b.text for b in page})
+        most = 0.8 + 0.2 * entropy - against
+        own = {t: most - (0.8 * math.log(n) / base if base else 0) for t, n in texts.items()}
+        branch = most if on[0][0].article else min(most, sum(own.values()) / len(own))
+        scores |= {(path, t): min(score, branch) for t, score in own.items()}
+    return ["\n".join(b.text for b in page if scores[b.path, b.text] >= site_style.MIN_IMPORTANCE) for page in blocks]
+
+
+def test_tree_equals_plain_counting(frame):
+    rng = random.Random(6)
+    pick = lambda *texts: rng.choice(texts)
+    pages = []
+    for i in range(40):
+        boxes = [f"<p>{pick('Own', 'Thanks', 'Join us')} {pick(i, i // 9, '')}</p>" for _ in range(rng.randrange(1, 6))]
+        boxes += [f"<div class='{pick('x', 'share-info', 'teaser')}'>{pick('News', 'Weather', f'Words {i}')}</div>" for _ in range(2)]
+        around = pick("<article>{}</article><div>Imprint</div>", "<div>{}</div><ul><li><a href=/>Home</a></li></ul>")
+        pages.append("<body>" + around.format("".join(boxes)))
+    pages = list(dict.fromkeys(pages))
+    found = site_style.extract_main_text(frame([(i, "http://one.site/", html, 0) for i, html in enumerate(pages)], PAGES)).collect()
+    assert {r.page_id: r.text for r in found} == dict(enumerate(plain_site(pages)))
+    assert len({r.text for r in found}) > 5
+
+
 def test_archives_hold_every_payload_once(spark, frame):
     long, other = "é" * 600, "z" * 999
     rows = [(1, "http://a/1", long, 0), (7, "http://a/7", long, 0), (3, None, long, 0), (4, "u\r\nv", other, 0), (5, "u", other, 0), (6, "u", None, 0)]
