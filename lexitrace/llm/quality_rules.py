@@ -20,6 +20,8 @@ from lexitrace.llm.text_measures import SYMBOLS, duplicate_lines, matching_chars
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SAMPLE_ROWS = 2000
+# Times that the sample is read to measure a rule's cost.
+COST_REPEATS = 10
 
 
 def standard_rules() -> dict[str, Column]:
@@ -55,18 +57,30 @@ def base_measures(docs: DataFrame) -> DataFrame:
 
 
 def order_rules(docs: DataFrame, rules: Mapping[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of ``rules`` by falling rejections per second on a sample of ``docs`` (``text``)."""
-    sample = base_measures(bounded_sample(docs.select("text"), sample_rows, F.col("text"))).cache()
+    """Names of ``rules`` by falling rejections per second on a sample of ``docs`` (``text``).
+
+    Only documents that pass the base check count, as the rules see no others.  A rule's
+    cost is what it adds to reading the sample, which is read several times over.  Rules
+    that reject nothing keep their order and come last.
+    """
+    passed = base_measures(bounded_sample(docs.select("text"), sample_rows, F.col("text"))).where("NOT base_failed").cache()
+    repeated = passed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(COST_REPEATS))))
+
+    def seconds(rule: Column) -> float:
+        began = time.perf_counter()
+        repeated.agg(F.count_if(rule)).first()
+        return time.perf_counter() - began
+
     try:
-        shares = sample.agg(*[F.avg(F.coalesce(rule, F.lit(False)).cast("int")).alias(name) for name, rule in rules.items()]).first()
-        seconds = {}
-        for name, rule in rules.items():
-            began = time.perf_counter()
-            sample.agg(F.count_if(rule)).first()
-            seconds[name] = time.perf_counter() - began
+        shares = passed.agg(*[F.avg(F.coalesce(rule, F.lit(False)).cast("int")).alias(name) for name, rule in rules.items()]).first()
+        rejecting = [name for name in rules if shares[name]]
+        # The shorter of two times leaves out the compilation of the rule.
+        costs = {name: min(seconds(rules[name]) for _ in range(2)) for name in rejecting}
+        nothing = min(seconds(F.col("base_failed")) for _ in range(2)) if len(rejecting) > 1 else 0.0
     finally:
-        sample.unpersist()
-    return sorted(rules, key=lambda name: -(shares[name] or 0.0) / seconds[name])
+        passed.unpersist()
+    value = {name: shares[name] / max(costs[name] - nothing, 1e-3) for name in rejecting}
+    return sorted(rules, key=lambda name: -value.get(name, 0.0))
 
 
 def cascade(rules: Mapping[str, Column], order: list[str]) -> Column:

@@ -34,27 +34,25 @@ def repeated_line_chars(text: Column) -> Column:
     return F.length(F.array_join(lines, "")) - F.length(F.array_join(F.array_distinct(lines), ""))
 
 
-def _covered_words(ordered: Column, span: Column) -> Column:
+def _covered_words(ordered: Column) -> Column:
     """Words covered by repeated windows.
 
-    ``ordered`` holds, sorted, an entry for each window: its position in the bits
-    below ``span``, a power of two, and its hash in those above.  Equal windows
-    are therefore neighbours.
+    ``ordered`` holds the ``hash`` and position (``at``) of each window, sorted, so
+    equal windows are neighbours.
     """
 
     def same(a: Column, b: Column) -> Column:
-        return F.coalesce(a.bitwiseXOR(b).between(0, span - 1), F.lit(False))
+        return F.coalesce(a["hash"] == b["hash"], F.lit(False))
 
     def repeated(entry: Column, i: Column) -> Column:
         return same(entry, F.get(ordered, i - 1)) | same(entry, F.get(ordered, i + 1))
 
-    starts = F.sort_array(F.transform(F.filter(ordered, repeated), lambda entry: entry.bitwiseAND(span - 1)))
-    zero, width = F.lit(0).cast("long"), F.lit(3).cast("long")
+    starts = F.sort_array(F.transform(F.filter(ordered, repeated), lambda entry: entry["at"]))
     return F.aggregate(
         starts,
-        F.struct(zero.alias("n"), (-width).alias("last")),
-        lambda acc, at: F.struct((acc["n"] + F.least(width, at - acc["last"])).alias("n"), at.alias("last")),
-        lambda acc: acc["n"],
+        F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last")),
+        lambda acc, at: F.struct((acc["n"] + F.least(F.lit(3), at - acc["last"])).alias("n"), at.alias("last")),
+        lambda acc: acc["n"].cast("long"),
     )
 
 
@@ -67,19 +65,16 @@ def with_word_measures(texts: DataFrame) -> DataFrame:
     """
     split = texts.select("*", words(F.col("text")).alias("_words"))
     sized = split.select("*", F.size("_words").cast("long").alias("n_words"))
-    spanned = sized.select("*", F.pow(F.lit(2.0), F.ceil(F.log2(F.col("n_words") + 1))).cast("long").alias("_span"))
 
     def window(i: Column) -> Column:
-        hashed = F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))
-        return hashed.bitwiseAND(-F.col("_span")).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2)).alias("hash"), i.alias("at"))
 
     windows = F.when(F.col("n_words") > 3, F.sort_array(F.transform(F.sequence(F.lit(0), F.size("_words") - 3), window)))
-    measured = spanned.select(
+    measured = sized.select(
         *texts.columns,
         "n_words",
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        "_span",
         windows.alias("_windows"),
     )
-    covered = F.coalesce(_covered_words(F.col("_windows"), F.col("_span")), F.lit(0).cast("long"))
+    covered = F.coalesce(_covered_words(F.col("_windows")), F.lit(0).cast("long"))
     return measured.select(*texts.columns, "n_words", "word_chars", covered.alias("n_repeat_words"))

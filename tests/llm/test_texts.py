@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lexitrace.llm import mixing, piece_coding, quality_rules, queries, rule_ensemble, toxicity
+from lexitrace.llm import mixing, piece_coding, quality_rules, queries, rule_ensemble, text_measures, toxicity
 
 DOCS = "doc_id long, text string, source string, n_words string, row int"
 ODD = [None, "", " \n\t", "a", "a b c a b c", "x\n\nx\n x\nx", "# % a&b |<>|", "Ä ß 漢 字 " * 30, "long " * 20_000]
@@ -53,6 +53,28 @@ def test_rules_keep_prose_and_any_order_gives_the_same_verdict(frame):
     assert quality_rules.keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_windows_count_as_repeated_only_if_all_hash_bits_agree(spark):
+    # Made-up hashes that differ in a single low or high bit, as those of very long texts may.
+    windows = [(8 + i % 2, i) for i in range(2)] + [(2**62, 2), (2**62 + 1, 3), (7, 4), (7, 9), (7, 10)]
+    df = spark.createDataFrame([(sorted(windows),)], "w array<struct<hash: long, at: int>>")
+    assert df.select(text_measures._covered_words(F.col("w"))).first()[0] == 3 + 4
+
+
+def test_rules_are_ordered_by_documents_that_pass_the_base_check(frame):
+    prose = " ".join(map(plain_word, range(60)))
+    rows = [(i, f"{prose} {i}" if i % 3 else f"{i} !!! " * 3, None, None, 0) for i in range(60)]
+    slow = F.length(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3000)), lambda i: F.sha2(F.concat("text", i.cast("string")), 256)), "")) < 0
+    rules = {
+        "never": F.lit(False),
+        "short": F.length("text") < 50,
+        "slow": slow | F.col("text").endswith("1"),
+        "quick": F.col("text").endswith("2"),
+    }
+    for _ in range(2):
+        # The short documents fail the base check already, so that rule rejects nothing.
+        assert quality_rules.order_rules(frame(rows, DOCS), rules) == ["quick", "slow", "never", "short"]
+
+
 def plain_word(i):
     return "".join(chr(97 + i // 26**k % 26) for k in range(3))
 
