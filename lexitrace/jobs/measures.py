@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexitrace.jobs.common import traces
 from lexitrace.operators import scaling
+from lexitrace.session import checkpoint_root
 
 ROW = ["trace_id", "user_id", "lexeme_id", "created_at"]
 MEASURES = [
@@ -20,7 +21,10 @@ MEASURES = [
 
 
 def _rescaled(rows: DataFrame, rescale: Callable[..., DataFrame], prefix: str) -> DataFrame:
-    return rescale(rows.select(*ROW, *MEASURES), MEASURES, prefix=prefix).drop(*MEASURES)
+    checkpoint_root(rows.sparkSession)
+    # The scale is found and applied in two passes; the traces are built for the first only.
+    stored = rows.select(*ROW, *MEASURES).checkpoint()
+    return rescale(stored, MEASURES, prefix=prefix).drop(*MEASURES)
 
 
 def zscore_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,13 +62,20 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     return f"{(root or output_root(spark)).rstrip('/')}/{name}"
 
 
+def _expect_missing(error: AnalysisException) -> None:
+    """Raise ``error`` again unless it says that a folder does not exist yet."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def latest_commit(spark: SparkSession, name: str, root: str | None = None) -> Commit | None:
     """The newest committed version of ``name``, or None if it was never committed."""
     path = f"{table_path(spark, name, root)}/_commits"
     try:
         log = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path)
         rows = log.orderBy(F.col("seq").desc(), F.col("run_id").desc()).limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        _expect_missing(error)
         return None
     if not rows:
         return None
@@ -222,7 +229,8 @@ def batch_commits(spark: SparkSession, name: str, root: str | None = None) -> li
     path = f"{table_path(spark, name, root)}/_commits"
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(path).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        _expect_missing(error)
         return []
     first: dict[int, Commit] = {}
     for r in sorted(rows, key=lambda r: (r.seq, r.committed_at or "")):
@@ -245,7 +253,8 @@ def batch_committed(spark: SparkSession, name: str, batch_id: int, root: str | N
             .limit(1)
             .count()
         )
-    except AnalysisException:
+    except AnalysisException as error:
+        _expect_missing(error)
         return False
     return found > 0
 

@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from lexitrace.operators.ranking import area_under_roc
 from lexitrace.operators.running import positions, running_totals
 
 SCHEMA = "lang string, at int, n long, size string"
@@ -33,3 +34,13 @@ def test_totals_and_positions_equal_a_plain_loop(spark):
 
 def test_empty_table_gives_no_rows(spark):
     assert positions(spark.createDataFrame([], SCHEMA).drop("size"), ["lang"], ["at"]).count() == 0
+
+
+def test_area_under_roc_equals_all_pairs(spark):
+    rng = random.Random(8)
+    rows = [(float(rng.random() < 0.3), rng.randrange(12) / 12) for _ in range(200)]
+    ones, zeros = ([s for label, s in rows if label == v] for v in (1, 0))
+    pairs = sum((a > b) + (a == b) / 2 for a in ones for b in zeros) / len(ones) / len(zeros)
+    df = spark.createDataFrame(rows, "label double, score double")
+    assert abs(area_under_roc(df, "label", "score") - pairs) < 1e-12
+    assert area_under_roc(df.where("label = 1"), "label", "score") is None
