@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lexitrace.jobs.common import source, traces
-from lexitrace.plans import grammar
+from lexitrace.plans import grammar, lookalikes
 from lexitrace.sources.store import write_and_read
 
 
@@ -41,3 +41,9 @@ def unknown_lexeme_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unicode_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return grammar.unicode_spelling_variants(source(spark, data_dir, "practice_log"))
+
+
+def english_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookalikes.english_lookalikes(
+        lemma_accuracy(spark, data_dir), source(spark, data_dir, "practice_log"), source(spark, data_dir, "languages")
+    )

@@ -8,7 +8,7 @@ from lexitrace.jobs.common import source, traces
 from lexitrace.operators.quality import deduplicate
 from lexitrace.operators.staging import stage_practice_log
 from lexitrace.operators.traces import learning_traces
-from lexitrace.plans import learners, progress, reports
+from lexitrace.plans import family_gap, learners, progress, reports
 from lexitrace.sources.calendar import date_dimension
 
 
@@ -120,10 +120,17 @@ def heavy_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     return learners.heavy_learners(source(spark, data_dir, "practice_log"))
 
 
-
 def family_progress_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.family_progress_over_time(traces(spark, data_dir))
 
 
 def spacing_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.spacing_effect(deduplicate(source(spark, data_dir, "practice_log")))
+
+
+def exposures_until_learned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return progress.exposures_until_learned(traces(spark, data_dir))
+
+
+def adjusted_family_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return family_gap.adjusted_family_gap(traces(spark, data_dir))

@@ -27,17 +27,22 @@ REFUSED_TABLE = "refused_lines"
 GROUP_COLUMNS = {"historical_learning_rate": 2, "daily_analysis": 2, "hourly_analysis": 3}
 
 
+def write_marts(release: Release, traces: DataFrame) -> None:
+    """Write the marts of the stored ``traces``, several at a time."""
+    with ThreadPoolExecutor(max_workers=MART_JOBS_AT_ONCE) as pool:
+        list(pool.map(lambda name: release.write(name, MARTS[name](traces)), MARTS))
+
+
 def publish_practice(
-    log: DataFrame, languages: DataFrame, calendar: DataFrame, native: str = "en", root: str | None = None, refused: DataFrame | None = None
+    log: DataFrame, languages: DataFrame, calendar: DataFrame, native: str = "en", root: str | None = None, **others: DataFrame
 ) -> Release:
-    """Publish ``log`` with the traces and marts that follow from it, and ``refused`` lines if given."""
+    """Publish ``log`` with the traces and marts that follow from it, and ``others`` under their names."""
     release = Release.begin(log.sparkSession, RELEASE, root)
-    if refused is not None:
-        release.write(REFUSED_TABLE, refused)
+    for name, table in others.items():
+        release.write(name, table)
     stored_log = release.write(LOG_TABLE, log)
     traces = release.write(TRACES_TABLE, learning_traces(stage_practice_log(stored_log, native), languages, calendar))
-    with ThreadPoolExecutor(max_workers=MART_JOBS_AT_ONCE) as pool:
-        list(pool.map(lambda name: release.write(name, MARTS[name](traces)), MARTS))
+    write_marts(release, traces)
     return release.publish()
 
 
@@ -68,4 +73,4 @@ def apply_uploads(before: Release, lines: DataFrame, languages: DataFrame, calen
     """Publish the log of ``before`` with the uploaded ``lines`` merged in, and all that follows from it."""
     loaded, refused = uploads.load_uploads(lines)
     merged = merge_log_batches(before.read(LOG_TABLE), loaded)
-    return publish_practice(merged, languages, calendar, native, root, refused)
+    return publish_practice(merged, languages, calendar, native, root, **{REFUSED_TABLE: refused})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitrace.functions.features import SECONDS_PER_DAY
@@ -67,6 +67,28 @@ def spacing_effect(log: DataFrame) -> DataFrame:
     )
 
 
+def exposures_until_learned(traces: DataFrame) -> DataFrame:
+    """Share of new words not yet learnt after so many exposures, per language family.
+
+    A word is learnt when a learner recalls it in full a day or more after the last
+    practice.  Words that a learner has not learnt so far count for as long as they were
+    observed (a Kaplan-Meier estimate), so short records do not make a language look hard.
+    """
+    seen = F.col("total_times_seen_word")
+    sticks = (seen > 0) & (F.col("lag_seconds_since_last_practice") >= SECONDS_PER_DAY) & (F.col("probability_recall_word") == 1)
+    words = traces.where("user_id IS NOT NULL AND lexeme_id IS NOT NULL AND total_times_seen_word IS NOT NULL").groupBy(
+        *FAMILY, "user_id", "lexeme_id"
+    ).agg(F.min(seen).alias("first"), F.max(seen).alias("last"), F.min(F.when(sticks, seen)).alias("learnt_at"))
+    ends = words.where("first = 0").groupBy(*FAMILY, F.coalesce("learnt_at", "last").alias("exposures")).agg(
+        F.count("*").alias("ending"), F.count("learnt_at").alias("learned")
+    )
+    # One row for each number of exposures is left, so a family fits in a task.
+    family = Window.partitionBy(*FAMILY)
+    at_risk = ends.withColumn("at_risk", F.sum("ending").over(family.orderBy(F.desc("exposures"))))
+    unlearned = F.product(1 - F.col("learned") / F.col("at_risk")).over(family.orderBy("exposures"))
+    return at_risk.select(*FAMILY, "exposures", "at_risk", "learned", unlearned.alias("share_unlearned"))
+
+
 FAMILY_PROGRESS_OVER_TIME_SQL = f"""
 WITH t AS (
     SELECT *, created_date - min(created_date) OVER (
@@ -95,3 +117,20 @@ SELECT CASE WHEN delta < 86400 THEN 0 ELSE floor(log2(delta // 86400)) + 1 END::
     CASE WHEN wait < 86400 THEN 0 ELSE floor(log2(wait // 86400)) + 1 END::INTEGER AS wait_bucket,
     count(*) AS pairs, avg(recall) AS mean_recall
 FROM r WHERE delta >= 0 AND wait >= 0 AND recall IS NOT NULL GROUP BY 1, 2"""
+
+EXPOSURES_UNTIL_LEARNED_SQL = f"""
+WITH s AS (
+    SELECT learning_language_is_germanic AS g, learning_language_is_romance AS r,
+        max(total_times_seen_word) AS last,
+        min(total_times_seen_word) FILTER (WHERE total_times_seen_word > 0
+            AND lag_seconds_since_last_practice >= 86400 AND probability_recall_word = 1) AS learnt
+    FROM ({LEARNING_TRACES_SQL})
+    WHERE user_id IS NOT NULL AND lexeme_id IS NOT NULL AND total_times_seen_word IS NOT NULL
+    GROUP BY g, r, user_id, lexeme_id HAVING min(total_times_seen_word) = 0),
+e AS (SELECT DISTINCT g, r, coalesce(learnt, last) AS exposures FROM s),
+c AS (
+    SELECT e.*, count(*) AS at_risk, count(*) FILTER (WHERE learnt = exposures) AS learned
+    FROM e JOIN s ON e.g = s.g AND e.r = s.r AND coalesce(learnt, last) >= exposures GROUP BY ALL)
+SELECT g AS learning_language_is_germanic, r AS learning_language_is_romance, exposures, at_risk, learned,
+    product(1 - learned / at_risk) OVER (PARTITION BY g, r ORDER BY exposures) AS share_unlearned
+FROM c"""

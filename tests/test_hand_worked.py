@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexitrace.jobs import measures
 from lexitrace.operators.series import sessionize
-from lexitrace.plans import learners, reports
+from lexitrace.plans import learners, progress, reports
 from lexitrace.sources.uploads import split_fields, unquote
 
 
@@ -67,3 +67,21 @@ def test_two_step_normalisation_equals_min_max(spark, small_dir):
         a = scaled.agg(F.sum(f"scaled_{m}"), F.min(f"scaled_{m}"), F.max(f"scaled_{m}")).first()
         b = normalized.agg(F.sum(f"normalized_{m}"), F.min(f"normalized_{m}"), F.max(f"normalized_{m}")).first()
         assert all(abs(x - y) < 1e-6 for x, y in zip(a, b))
+
+
+def test_exposures_until_learned(spark):
+    day = 86400
+    rows = [
+        ("a", "w", 0, 0, 1.0), ("a", "w", 2, day, 1.0), ("a", "w", 2, day, 1.0), ("a", "w", 5, day, 1.0),  # learnt at 2
+        ("b", "w", 0, day, 1.0), ("b", "w", 2, day - 1, 1.0), ("b", "w", 3, day, 0.5),  # seen up to 3, not learnt
+        ("c", "w", 0, 0, None), ("c", "w", 4, 2 * day, 1.0),  # learnt at 4
+        ("d", "w", 1, day, 1.0),  # its start is missing
+        (None, "w", 0, day, 1.0),
+    ]
+    schema = "user_id string, lexeme_id string, total_times_seen_word long, lag_seconds_since_last_practice long, probability_recall_word double"
+    traces = spark.createDataFrame(rows, schema).withColumns(
+        {"learning_language_is_germanic": F.lit(True), "learning_language_is_romance": F.lit(False)}
+    )
+    found = sorted(tuple(r)[2:] for r in progress.exposures_until_learned(traces).collect())
+    assert [r[:3] for r in found] == [(2, 3, 1), (3, 2, 0), (4, 1, 1)]
+    assert [round(r[3], 12) for r in found] == [round(2 / 3, 12), round(2 / 3, 12), 0.0]
