@@ -27,6 +27,13 @@ MIN_TREES = 12
 # Share of pairs without other neighbours that must meet in a leaf of some tree.
 PAIR_RECALL = 0.99
 LEAF_SIZE = 256
+# Trees split the vectors around this share of their mean, so that a direction common to
+# all does not fill one leaf.  The whole mean would leave copies of one vector nothing but
+# rounding errors to be split by.
+CENTRED = 0.9
+# Where less than this is left of the squared length, as among copies of few vectors, the
+# number of trees no longer grows; the audit then decides whether more are needed.
+MIN_SPREAD = 0.25
 # Vectors that are compared at once, at most; larger leaves and components are split.
 BLOCK_SIZE = 1000
 LIST_SIZE = 12
@@ -101,6 +108,26 @@ def labelled(vectors: DataFrame, members: DataFrame | None) -> DataFrame:
     return vectors.join(known, "vec_id", "left").withColumn("label", F.coalesce("component", "vec_id")).drop("component")
 
 
+def shared_directions(vectors: DataFrame) -> dict[int, np.ndarray]:
+    """The mean unit vector for each length of ``vectors``."""
+
+    def totals(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for dim, rows in frame.groupby("dim"):
+                total = unit_rows(rows["vector"]).sum(axis=0)
+                yield pd.DataFrame({"dim": dim, "place": np.arange(dim), "total": total, "rows": len(rows)})
+
+    sums = vectors.select("dim", "vector").mapInPandas(totals, "dim int, place int, total double, rows long")
+    means = sums.groupBy("dim", "place").agg((F.sum("total") / F.sum("rows")).alias("mean")).toPandas()
+    return {int(dim): part.sort_values("place")["mean"].to_numpy() for dim, part in means.groupby("dim")}
+
+
+def centred_cosine(min_cosine: float, mean: np.ndarray) -> float:
+    """Cosine of two unit vectors at ``min_cosine`` after ``CENTRED`` of ``mean`` is taken away, at usual distances from it."""
+    spread = 1 - CENTRED * (2 - CENTRED) * float(mean @ mean)
+    return 1 - (1 - min_cosine) / max(spread, MIN_SPREAD)
+
+
 def trees_needed(leaf_bits: int, min_cosine: float) -> int:
     """Trees in which a pair at ``min_cosine`` shares a leaf with a chance of ``PAIR_RECALL``.
 
@@ -112,13 +139,15 @@ def trees_needed(leaf_bits: int, min_cosine: float) -> int:
 
 def _tree_edges(vectors: DataFrame, leaf_bits: int, seed: int, min_cosine: float) -> DataFrame:
     """Edges between close vectors that share a leaf of a random-projection tree."""
-    trees = trees_needed(leaf_bits, min_cosine)
+    means = shared_directions(vectors)
+    trees = max((trees_needed(leaf_bits, centred_cosine(min_cosine, mean)) for mean in means.values()), default=MIN_TREES)
 
     def leaves(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for dim, rows in frame.groupby("dim"):
                 planes = np.random.default_rng([seed, dim]).standard_normal((dim, trees * leaf_bits))
-                bits = (unit_rows(rows["vector"]) @ planes > 0).reshape(len(rows), trees, leaf_bits)
+                centred = unit_rows(rows["vector"]) - CENTRED * means[dim]
+                bits = (centred @ planes > 0).reshape(len(rows), trees, leaf_bits)
                 codes = bits @ (1 << np.arange(leaf_bits, dtype=np.int64))
                 yield pd.DataFrame({"vec_id": rows["vec_id"], "dim": dim, "vector": rows["vector"], "label": rows["label"], "leaves": list(codes)})
 

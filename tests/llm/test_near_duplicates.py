@@ -109,6 +109,22 @@ def test_isolated_pairs_meet_in_tables_of_any_size():
         assert 1 - (1 - together) ** vector_neighbours.trees_needed(leaf_bits, 0.95) >= 0.99
 
 
+def test_isolated_pairs_that_share_a_direction_are_found(frame):
+    # 6,000 vectors with a mean cosine of 0.7 to one another, the last 500 close to the first 500.
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((6000, 48)) + np.eye(48)[0] * (48 * 0.7 / 0.3) ** 0.5
+    vectors[5500:] = vectors[:500] + 0.3 * rng.standard_normal((500, 48))
+    units = np.float32(vectors).astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    assert links.sum() > 900
+    table = frame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    usable = vector_neighbours.comparable(table)
+    assert abs(vector_neighbours.shared_directions(usable)[48] @ units.mean(axis=0) - 0.7) < 0.02
+    found = vector_neighbours.near_duplicate_vectors(table).where("n_links > 0").count()
+    assert found >= 0.98 * (links > 0).sum()
+
+
 def test_audit_counts_every_linked_vector_once(frame):
     # One pair and one group of 30 among 3000 vectors without links.
     rng = np.random.default_rng(4)
