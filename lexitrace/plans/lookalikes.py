@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lexitrace.functions import lexeme as lx
 
-BLOCK_WORDS = 2000
+BLOCK_WORDS = 1000
 # Letters are counted by code point modulo this; letters that meet only loosen the limit.
 LETTER_KINDS = 64
 # The most promising words, compared first to find out what the others have to beat.
@@ -36,9 +36,10 @@ def edit_distances(word: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         row[: len(other)] = other
     columns = np.arange(padded.shape[1] + 1)
     row = np.tile(columns, (len(others), 1))
-    for place, letter in enumerate(word, 1):
-        kept_or_changed = np.minimum(row[:, 1:] + 1, row[:, :-1] + (padded != letter))
-        row = np.insert(kept_or_changed, 0, place, axis=1)
+    for letter in word:
+        changed = row[:, :-1] + (padded != letter)
+        row += 1
+        np.minimum(row[:, 1:], changed, out=row[:, 1:])
         row = np.minimum.accumulate(row - columns, axis=1) + columns  # letters inserted one after the other
     return row[np.arange(len(others)), lengths]
 
@@ -68,10 +69,13 @@ def most_alike(words: pd.Series, english: pd.Series) -> pd.DataFrame:
 def closest_words(words: DataFrame, english: DataFrame) -> DataFrame:
     """The most alike ``english`` word for each of ``words`` (both distinct, in a column ``word``)."""
     blocks, english_blocks = (max(1, -(-df.count() // BLOCK_WORDS)) for df in (words, english))
+    # Words are few bytes but much work: without a number, Spark would put them all into one task.
+    tasks = 4 * words.sparkSession.sparkContext.defaultParallelism
 
     def placed(df: DataFrame, own: str, parts: int, other: str, other_parts: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other)
-        return df.select("word", F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int").alias(own), every).groupBy("block", "english_block")
+        tiles = df.select("word", F.pmod(F.xxhash64("word"), F.lit(parts)).cast("int").alias(own), every)
+        return tiles.repartition(tasks, "block", "english_block").groupBy("block", "english_block")
 
     pairs = placed(words, "block", blocks, "english_block", english_blocks).cogroup(
         placed(english, "english_block", english_blocks, "block", blocks)
