@@ -7,7 +7,7 @@ normalises and joins lookups on that much smaller table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitrace.functions import lexeme as lx
@@ -32,37 +32,29 @@ def parse_lexeme_strings(log: DataFrame) -> DataFrame:
     )
 
 
-def _first_by_count(df: DataFrame, key: str, value: str, count: str, out: str) -> DataFrame:
-    """Per ``key``, the ``value`` with the largest ``count``, ties to the smallest value."""
-    w = Window.partitionBy(key).orderBy(F.col(count).desc(), F.col(value).asc())
-    return df.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).select(key, F.col(value).alias(out))
+def _most_frequent(df: DataFrame, key: str, value: Column, count: str, out: str) -> DataFrame:
+    """Per ``key``, the non-null ``value`` with the largest sum of ``count``, ties to the smallest value."""
+    counted = df.select(key, value.alias(out), count).groupBy(key, out).agg(F.sum(count).alias(count))
+    # No filter on nulls: it would reach the log, which then had to be read once more.
+    best = F.min(F.when(F.col(out).isNotNull(), F.struct((-F.col(count)).alias("rank"), out)))
+    return counted.groupBy(key).agg(best[out].alias(out))
 
 
 def lexeme_dimension(log: DataFrame, parts_of_speech: DataFrame) -> DataFrame:
     """One row per word form: language, NFC string, lemma, part of speech and its description.
 
-    The windows choosing the most frequent language and spelling run over
-    distinct (word, value) pairs, a handful per word.
+    The log is reduced once, to distinct combinations of word, language and string;
+    all else is counted from those.
     """
-    rows = log.where(F.col("lexeme_id").isNotNull())
-    totals = rows.groupBy("lexeme_id").agg(
-        F.count(F.lit(1)).alias("practices"), F.count_distinct("lexeme_string").alias("spellings")
-    )
-    langs = (
-        rows.where(F.col("learning_language").isNotNull())
-        .groupBy("lexeme_id", "learning_language")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    language = _first_by_count(langs, "lexeme_id", "learning_language", "_n", "learning_language")
-    spellings = (
-        rows.where(F.col("lexeme_string").isNotNull())
-        .groupBy("lexeme_id", "lexeme_string")
+    forms = (
+        log.where(F.col("lexeme_id").isNotNull())
+        .groupBy("lexeme_id", "learning_language", "lexeme_string")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_nfc", lx.nfc("lexeme_string"))
-        .groupBy("lexeme_id", "_nfc")
-        .agg(F.sum("_n").alias("_n"))
     )
-    spelling = _first_by_count(spellings, "lexeme_id", "_nfc", "_n", "lexeme_string")
+    totals = forms.groupBy("lexeme_id").agg(F.sum("_n").alias("practices"), F.count_distinct("lexeme_string").alias("spellings"))
+    language = _most_frequent(forms, "lexeme_id", F.col("learning_language"), "_n", "learning_language")
+    by_string = forms.groupBy("lexeme_id", "lexeme_string").agg(F.sum("_n").alias("_n"))
+    spelling = _most_frequent(by_string, "lexeme_id", lx.nfc("lexeme_string"), "_n", "lexeme_string")
     details = small_side(
         parts_of_speech.where(F.col("pos_code").isNotNull())
         .groupBy("pos_code")
@@ -136,19 +128,15 @@ def modifier_accuracy(traces: DataFrame, modifiers: DataFrame) -> DataFrame:
     """Volume and accuracy per modifier category and language; a practice counts
     once per distinct category among its word form's modifier tags."""
     per_string = _per_string(traces)
-    tags = per_string.select(
-        LANGUAGE, "lexeme_string", F.explode(lx.modifier_codes("lexeme_string")).alias("modifier_code")
-    )
+    tags = per_string.select("*", F.explode(lx.modifier_codes("lexeme_string")).alias("modifier_code"))
     categories = small_side(
         modifiers.where(F.col("modifier_code").isNotNull())
         .groupBy("modifier_code")
         .agg(F.min("modifier_category").alias("modifier_category"))
     )
-    string_categories = (
-        tags.join(categories, "modifier_code", "left").select(LANGUAGE, "lexeme_string", "modifier_category").distinct()
-    )
-    joined = per_string.join(string_categories, [LANGUAGE, "lexeme_string"])
-    return joined.groupBy(LANGUAGE, "modifier_category").agg(
+    counters = [F.max(c).alias(c) for c in ("practices", "seen", "correct")]  # equal for all tags of a string
+    once = tags.join(categories, "modifier_code", "left").groupBy(LANGUAGE, "lexeme_string", "modifier_category").agg(*counters)
+    return once.groupBy(LANGUAGE, "modifier_category").agg(
         F.sum("practices").alias("practices"),
         F.sum("seen").alias("seen"),
         F.sum("correct").alias("correct"),

@@ -188,17 +188,17 @@ def cross_family_learners(traces: DataFrame) -> DataFrame:
 def weekly_cohort_retention(traces: DataFrame) -> DataFrame:
     """Active learners per week after the week of their first practice, by start cohort.
 
-    Practices without a learner belong to no cohort.  Works on distinct (learner, week) pairs, whose number per learner is
-    bounded by the weeks the data spans, however active a learner is.
+    Practices without a learner belong to no cohort.  A learner is reduced to the set of
+    active weeks, which the weeks that the data spans bound, however active the learner is.
     """
-    weeks = traces.where("user_id IS NOT NULL").select("user_id", F.to_date(F.date_trunc("week", "created_at")).alias("week")).distinct()
-    cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    active = weeks.join(cohorts, "user_id").withColumn(
-        "week_offset", (F.datediff("week", "cohort_week") / 7).cast("int")
-    )
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    counts = active.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_learners"))
-    return counts.join(sizes, "cohort_week").select("cohort_week", "week_offset", "active_learners", "cohort_size")
+    week = F.to_date(F.date_trunc("week", "created_at"))
+    learners = traces.where("user_id IS NOT NULL").groupBy("user_id").agg(F.min(week).alias("cohort_week"), F.collect_set(week).alias("weeks"))
+    active = learners.select("cohort_week", F.explode("weeks").alias("week"))
+    offset = (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
+    counts = active.groupBy("cohort_week", offset).agg(F.count(F.lit(1)).alias("active_learners"))
+    # All of a cohort are active in its first week.
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("active_learners"))).over(Window.partitionBy("cohort_week"))
+    return counts.select("cohort_week", "week_offset", "active_learners", size.alias("cohort_size"))
 
 
 def family_scaled_history_rate(traces: DataFrame, cohort: str = "native_language") -> DataFrame:
