@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lexitrace.jobs.common import source
 from lexitrace.sources import uploads
 
 HEADER = "p_recall,timestamp,delta,user_id,learning_language,ui_language,lexeme_id,lexeme_string,history_seen,history_correct,session_seen,session_correct"
@@ -69,3 +70,10 @@ def test_csv_log_reader_binds_columns_by_header(spark, scratch):
     rows = {r.user_id: r for r in log.collect()}
     assert rows["u:9"].lexeme_string == "a,b/a<n>" and rows["u:9"].timestamp == 300 and rows["u:9"].p_recall == 0.5
     assert rows["u:8"].delta is None and rows["u:8"].lexeme_string is None
+
+
+def test_each_line_is_split_once(spark, small_dir):
+    loaded, _ = uploads.load_uploads(source(spark, small_dir, "log_lines"))
+    plan = loaded._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the header lines and once for all others.
+    assert plan.count("regexp_extract_all") == 2
