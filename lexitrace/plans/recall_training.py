@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lexitrace.operators.running import running_totals
 from lexitrace.operators.traces import learning_traces_sql
-from lexitrace.session import checkpoint_root
+from lexitrace.session import compute_once
 
 OWN_COLUMNS = [
     "user_id",
@@ -45,11 +45,10 @@ def recall_training_table(traces: DataFrame) -> DataFrame:
     if their own recall is unknown.  Without a learner or word id nothing is known: 0
     practices and no accuracy.
     """
-    checkpoint_root(traces.sparkSession)
     # Three steps read the traces, which are costly to build.
-    practices = traces.select(
-        *OWN_COLUMNS, F.col("session_times_correct_word").alias("correct"), F.col("session_times_seen_word").alias("seen")
-    ).checkpoint()
+    practices = compute_once(
+        traces.select(*OWN_COLUMNS, F.col("session_times_correct_word").alias("correct"), F.col("session_times_seen_word").alias("seen"))
+    )
     known = _known_before(practices)
     result = practices.where("probability_recall_word IS NOT NULL").select(*OWN_COLUMNS)
     for role, name in (("user", "learner"), ("lexeme", "word")):
