@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from lexitrace.jobs import grammar, reports
+from lexitrace.jobs import grammar, models, reports
+from lexitrace.jobs.common import source
+from lexitrace.session import READ_BYTES, READ_BYTES_CONF, compute_once
 
 
 @pytest.mark.parametrize("job", [grammar.lexeme_dimension, grammar.modifier_accuracy, reports.weekly_cohort_retention])
@@ -14,3 +16,25 @@ def test_the_log_is_read_once(spark, small_dir, job):
     plan = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "learning_language" in line]
     assert len(scans) == 1
+
+
+@pytest.mark.parametrize("job", [models.recall_regression, models.perfect_session_classifier, models.learner_segments])
+def test_models_build_the_traces_once(spark, small_dir, job):
+    # The traces look up the next practice in a window; steps after the first read stored rows.
+    assert "Window" not in job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tasks_read_small_pieces_unless_told_otherwise(spark, small_dir):
+    session = spark.newSession()
+    source(session, small_dir, "practice_log")
+    assert session.conf.get(READ_BYTES_CONF) == READ_BYTES
+    session.conf.set(READ_BYTES_CONF, "1m")
+    source(session, small_dir, "practice_log")
+    assert session.conf.get(READ_BYTES_CONF) == "1m"
+
+
+def test_rows_computed_once_are_split_into_files(spark, monkeypatch):
+    monkeypatch.setattr("lexitrace.session.ROWS_PER_FILE", 10)
+    stored = compute_once(spark.range(25).coalesce(1))
+    assert sorted(r.id for r in stored.collect()) == list(range(25))
+    assert len(stored.inputFiles()) == 3
