@@ -156,15 +156,20 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 
 def repeated_rows(df: DataFrame, count_col: str = "copies") -> DataFrame:
-    """Each distinct row that occurs more than once (NULL equal to NULL), with its count.
-
-    A grouped count with partial aggregation: a row repeated a huge number of
-    times is reduced on every task, never gathered in one.
-    """
+    """Each distinct row that occurs more than once (NULL equal to NULL), with its count."""
     cols = df.columns
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
+    return _rows_with_copies(df).groupBy(*cols).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
 
 
 def deduplicate(df: DataFrame) -> DataFrame:
     """One row per distinct row, all columns unchanged."""
-    return df.distinct()
+    return _rows_with_copies(df).distinct()
+
+
+def _rows_with_copies(df: DataFrame) -> DataFrame:
+    """``df`` dealt out so that copies of a row meet in one task.
+
+    Few rows have copies, so grouping them where they are read would save nothing and
+    keep a whole piece of a file in memory, whose size the table's writer decides.
+    """
+    return df.repartition(*df.columns)

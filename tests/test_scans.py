@@ -6,6 +6,7 @@ import pytest
 
 from lexitrace.jobs import grammar, models, reports
 from lexitrace.jobs.common import source
+from lexitrace.operators.quality import deduplicate, repeated_rows
 from lexitrace.session import READ_BYTES, READ_BYTES_CONF, compute_once
 
 
@@ -38,3 +39,13 @@ def test_rows_computed_once_are_split_into_files(spark, monkeypatch):
     stored = compute_once(spark.range(25).coalesce(1))
     assert sorted(r.id for r in stored.collect()) == list(range(25))
     assert len(stored.inputFiles()) == 3
+
+
+@pytest.mark.parametrize("operator", [deduplicate, repeated_rows])
+def test_copies_are_not_grouped_where_the_log_is_read(spark, small_dir, operator):
+    # A piece of a file can be large, and grouping it would hold all of it in memory.
+    assert "Aggregate" not in _steps_before_the_first_shuffle(operator(source(spark, small_dir, "practice_log")))
+
+
+def _steps_before_the_first_shuffle(df):
+    return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
