@@ -89,12 +89,13 @@ def latest_series_state(log: DataFrame) -> DataFrame:
 
     "Latest" follows the series order used for staging (time, then lifetime
     exposures, then the other raw columns, NULLs first), taking the last.  A
-    ``max`` over a struct in that order is an ordinary partial aggregate, so a
-    huge series is reduced on every task before the shuffle.
+    ``max`` over a struct in that order is an ordinary partial aggregate.  It sorts
+    its rows, so they are dealt out by time first: neither a huge series nor a large
+    piece of a file is then sorted in one task.
     """
     rows = log.where(
         F.col("user_id").isNotNull() & F.col("lexeme_id").isNotNull() & F.col("timestamp").isNotNull()
-    )
+    ).repartition("user_id", "lexeme_id", "timestamp")
     last = F.max(F.struct(*[F.col(c) for c in SERIES_ORDER])).alias("_last")
     state = rows.groupBy("user_id", "lexeme_id").agg(
         last, F.min("timestamp").alias("_first"), F.count(F.lit(1)).alias("practices")

@@ -7,6 +7,7 @@ import pytest
 from lexitrace.jobs import grammar, models, reports
 from lexitrace.jobs.common import source
 from lexitrace.operators.quality import deduplicate, repeated_rows
+from lexitrace.plans.learners import latest_series_state
 from lexitrace.session import READ_BYTES, READ_BYTES_CONF, compute_once
 
 
@@ -49,3 +50,8 @@ def test_copies_are_not_grouped_where_the_log_is_read(spark, small_dir, operator
 
 def _steps_before_the_first_shuffle(df):
     return df._jdf.queryExecution().executedPlan().toString().rsplit("Exchange", 1)[1]
+
+
+def test_latest_practices_are_not_sorted_where_the_log_is_read(spark, small_dir):
+    before = _steps_before_the_first_shuffle(latest_series_state(source(spark, small_dir, "practice_log")))
+    assert "Aggregate" not in before and "Sort" not in before
