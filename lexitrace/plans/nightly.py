@@ -16,6 +16,7 @@ from lexitrace.operators.staging import stage_practice_log
 from lexitrace.operators.traces import learning_traces
 from lexitrace.plans.marts import MARTS
 from lexitrace.plans.refresh import MART_JOBS_AT_ONCE, TRACES_TABLE, merge_log_batches
+from lexitrace.session import compute_once
 from lexitrace.sources import uploads
 from lexitrace.sources.store import Release
 
@@ -71,6 +72,8 @@ def mart_changes(before: Release, after: Release) -> DataFrame:
 
 def apply_uploads(before: Release, lines: DataFrame, languages: DataFrame, calendar: DataFrame, native: str = "en", root: str | None = None) -> Release:
     """Publish the log of ``before`` with the uploaded ``lines`` merged in, and all that follows from it."""
-    loaded, refused = uploads.load_uploads(lines)
+    # Parsing uploads is costly, and both the log and the refused lines need it.
+    parsed = compute_once(uploads.parse_lines(lines))
+    loaded, refused = uploads.typed_rows(parsed), uploads.quarantined(parsed)
     merged = merge_log_batches(before.read(LOG_TABLE), loaded)
     return publish_practice(merged, languages, calendar, native, root, **{REFUSED_TABLE: refused})

@@ -7,6 +7,7 @@ import pytest
 from lexitrace.jobs import grammar, models, reports
 from lexitrace.jobs.common import source
 from lexitrace.operators.quality import deduplicate, repeated_rows
+from lexitrace.operators.staging import with_next_recall
 from lexitrace.plans.learners import latest_series_state
 from lexitrace.session import READ_BYTES, READ_BYTES_CONF, compute_once
 
@@ -55,3 +56,8 @@ def _steps_before_the_first_shuffle(df):
 def test_latest_practices_are_not_sorted_where_the_log_is_read(spark, small_dir):
     before = _steps_before_the_first_shuffle(latest_series_state(source(spark, small_dir, "practice_log")))
     assert "Aggregate" not in before and "Sort" not in before
+
+
+def test_series_are_sorted_by_number_first(spark, small_dir):
+    plan = with_next_recall(source(spark, small_dir, "practice_log"))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [_series_hash" in plan
