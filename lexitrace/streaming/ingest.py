@@ -62,7 +62,8 @@ class UploadBatchWriter:
         self.steps = list(steps)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = uploads.parse_lines(batch).persist()
+        # A landed file is read by few tasks, often one; parsing is the costly part.
+        parsed = uploads.parse_lines(batch.repartition("file_name", "line_no")).persist()
         try:
             loaded = uploads.typed_rows(parsed)
             for step in self.steps:
